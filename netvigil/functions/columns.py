@@ -18,11 +18,12 @@ CLASS_COLUMN = "_c41"
 NORMAL_CLASS = "normal"
 
 # A plain ASCII number: optional sign, digits with an optional decimal point, optional
-# exponent; no spaces, no hex, no NaN / Infinity, no non-ASCII digits.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# exponent; no spaces, no hex, no NaN / Infinity, no non-ASCII digits. `\z` anchors at the
+# very end of the text (`$` would also match before a final line break).
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A line that is empty or holds only white space.
-BLANK_PATTERN = r"^\s*$"
+BLANK_PATTERN = r"^\s*\z"
 
 # 2^52: the first 13 hex digits of an md5 digest give a 52-bit integer, divided by this
 # it becomes a uniform double in [0, 1).
