@@ -26,7 +26,12 @@ from netvigil.operators.joins import join_small
 DEFAULT_BUCKETS = 1 << 16
 
 
-def _score_band(score: str, buckets: int, lo: float = 0.0, hi: float = 1.0):
+def _score_band(score: str, buckets: int, score_range: tuple[float, float] | None):
+    """A monotone band index of the score: clamped linear on `score_range`, or on the
+    logistic function of the score when no range is known (margins, raw scores)."""
+    if score_range is None:
+        return F.floor(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(score))) * F.lit(buckets)).cast("int")
+    lo, hi = score_range
     s = F.least(F.greatest(F.col(score), F.lit(lo)), F.lit(hi))
     return F.floor((s - F.lit(lo)) / F.lit(hi - lo) * F.lit(buckets)).cast("int")
 
@@ -40,7 +45,7 @@ def score_points(df: DataFrame, group_cols: list[str], score: str = "probability
 
 
 def cumulative_counts(points: DataFrame, group_cols: list[str], score: str = "probability",
-                      buckets: int = DEFAULT_BUCKETS, score_range: tuple[float, float] = (0.0, 1.0)
+                      buckets: int = DEFAULT_BUCKETS, score_range: tuple[float, float] | None = (0.0, 1.0)
                       ) -> DataFrame:
     """Add tp / fp (rows scoring >= this point), point index k and group totals P / N.
 
@@ -48,8 +53,7 @@ def cumulative_counts(points: DataFrame, group_cols: list[str], score: str = "pr
     positives and negatives at or above the score), k (1 for the highest score),
     P, N (group totals) and m (number of points in the group).
     """
-    lo, hi = score_range
-    pts = points.withColumn("_band", _score_band(score, buckets, lo, hi))
+    pts = points.withColumn("_band", _score_band(score, buckets, score_range))
     band_totals = pts.groupBy(*group_cols, "_band").agg(
         F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"), F.count(F.lit(1)).alias("_bpts"))
     higher = Window.partitionBy(*group_cols).orderBy(F.col("_band").desc()).rowsBetween(
@@ -128,12 +132,14 @@ def best_threshold(curve: DataFrame, group_cols: list[str]) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame, group_cols: list[str], score: str = "probability",
-                   label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   label: str = "label", buckets: int = DEFAULT_BUCKETS,
+                   score_range: tuple[float, float] | None = (0.0, 1.0)) -> DataFrame:
     """Exact AUC per group: pairs ranked correctly, ties counted one half.
 
     Equal to the trapezoid area under `roc_curve`; null when a class is missing.
     """
-    cum = cumulative_counts(score_points(scored, group_cols, score, label), group_cols, score, buckets)
+    cum = cumulative_counts(score_points(scored, group_cols, score, label), group_cols, score, buckets,
+                            score_range)
     pairs = F.col("neg").cast("double") * (F.col("tp").cast("double") - F.col("pos").cast("double") / 2.0)
     agg = cum.groupBy(*group_cols).agg(F.sum(pairs).alias("_s"), F.first("P").alias("P"), F.first("N").alias("N"))
     return agg.select(*group_cols, F.when((F.col("P") > 0) & (F.col("N") > 0),

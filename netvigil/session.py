@@ -75,3 +75,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def input_signature(spark: SparkSession, path: str) -> tuple:
+    """(path, total size, latest modification time) of a file or folder, to key cached results."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return (path, None, None)
+    summary = fs.getContentSummary(p)
+    latest = max((s.getModificationTime() for s in fs.listStatus(p)), default=0)
+    return (path, int(summary.getLength()), int(latest))
