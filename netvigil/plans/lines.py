@@ -131,7 +131,7 @@ def class_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLASS_TOKEN_COUNTS_SQL = f"""WITH {_LINES_CTE}
 SELECT f[len(f)] AS class_token, count(*) AS n,
-       CASE WHEN f[len(f)] = 'normal' THEN 0.0 ELSE 1.0 END AS label
+       (CASE WHEN f[len(f)] = 'normal' THEN 0.0 ELSE 1.0 END)::DOUBLE AS label
 FROM r WHERE NOT blank GROUP BY f[len(f)]"""
 
 

@@ -39,7 +39,7 @@ def binarize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BINARIZE_LABELS_SQL = f"""WITH {_RECORDS_CTE}
-SELECT rec_id, CASE WHEN _c41 = 'normal' THEN 0.0 ELSE 1.0 END AS label FROM r WHERE _c41 IS NOT NULL"""
+SELECT rec_id, (CASE WHEN _c41 = 'normal' THEN 0.0 ELSE 1.0 END)::DOUBLE AS label FROM r WHERE _c41 IS NOT NULL"""
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str, on_null: str = "drop") -> DataFrame:
@@ -53,7 +53,7 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str, on_null: str =
 
 
 ASSEMBLE_FEATURE_VECTORS_SQL = f"""WITH {_USABLE_CTE}
-SELECT rec_id, CASE WHEN _c41 = 'normal' THEN 0.0 ELSE 1.0 END AS label,
+SELECT rec_id, (CASE WHEN _c41 = 'normal' THEN 0.0 ELSE 1.0 END)::DOUBLE AS label,
        [{", ".join(FEATURE_COLUMNS)}]::DOUBLE[] AS features
 FROM u"""
 
@@ -196,7 +196,7 @@ SCORE_WITH_GIVEN_WEIGHTS_SQL = f"""WITH {_RECORDS_CTE},
 m AS (SELECT rec_id, {_margin_sql(DEFAULT_WEIGHTS, DEFAULT_INTERCEPT)} AS margin FROM r
       WHERE {" AND ".join(f"{c} IS NOT NULL" for c in FEATURE_COLUMNS)})
 SELECT rec_id, margin, 1.0 / (1.0 + exp(-margin)) AS probability,
-       CASE WHEN 1.0 / (1.0 + exp(-margin)) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+       (CASE WHEN 1.0 / (1.0 + exp(-margin)) > 0.5 THEN 1.0 ELSE 0.0 END)::DOUBLE AS prediction
 FROM m"""
 
 

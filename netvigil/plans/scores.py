@@ -184,7 +184,7 @@ f AS (SELECT run_id, split, v AS threshold,
 t AS (SELECT run_id, threshold FROM f WHERE split = 'train'
       QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f_measure DESC, threshold DESC) = 1)
 SELECT s.score_id, s.run_id, s.split, s.label, t.threshold,
-       CASE WHEN s.probability > t.threshold THEN 1.0 ELSE 0.0 END AS prediction
+       (CASE WHEN s.probability > t.threshold THEN 1.0 ELSE 0.0 END)::DOUBLE AS prediction
 FROM s JOIN t USING (run_id)"""
 
 
@@ -317,7 +317,7 @@ def score_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCORE_LABEL_AUDIT_SQL = """WITH s AS (SELECT DISTINCT score_id, run_id, rec_id, label FROM model_scores),
 r AS (SELECT DISTINCT rec_id,
-             CASE WHEN _c41 IS NULL THEN NULL WHEN _c41 = 'normal' THEN 0.0 ELSE 1.0 END AS record_label
+             (CASE WHEN _c41 IS NULL THEN NULL WHEN _c41 = 'normal' THEN 0.0 ELSE 1.0 END)::DOUBLE AS record_label
       FROM conn_records)
 SELECT s.score_id, s.run_id, s.rec_id, s.label AS stored_label, r.record_label,
        CASE WHEN r.rec_id IS NULL THEN 'missing' ELSE 'mismatch' END AS issue
