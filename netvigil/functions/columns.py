@@ -58,7 +58,7 @@ def unit_hash(salt: str, seed: int, key: Column | str) -> Column:
 
 
 def unit_hash_sql(salt: str, seed: int, key_sql: str) -> str:
-    """The DuckDB SQL text of `unit_hash`, for reference queries."""
+    """The DuckDB SQL text of `unit_hash`, for SQL statements of the same results."""
     return (
         f"(('0x' || substr(md5('{salt}:{int(seed)}:' || CAST({key_sql} AS VARCHAR)), 1, 13))::BIGINT"
         f" / {_UNIT_SCALE!r})"

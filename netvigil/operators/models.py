@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from netvigil.functions.columns import linear_margin, sigmoid
 
-# The tree settings of the reference tree job.
+# Default tree settings: Gini impurity, depth 10, 32 bins.
 TREE_IMPURITY = "gini"
 TREE_MAX_DEPTH = 10
 TREE_MAX_BINS = 32
 
-# The logistic settings of the reference logistic job.
+# Default logistic settings: 10 iterations, regularisation 0.3, elastic-net mix 0.8.
 LOGISTIC_MAX_ITER = 10
 LOGISTIC_REG_PARAM = 0.3
 LOGISTIC_ELASTIC_NET = 0.8

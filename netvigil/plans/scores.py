@@ -19,7 +19,7 @@ from netvigil.sources.tables import read_table, unique_scores
 
 GROUP = ["run_id", "split"]
 
-# De-duplicated, labelled scores, shared by the reference SQL below.
+# De-duplicated, labelled scores, shared by the SQL statements below.
 _SCORES_CTE = """s AS (
   SELECT DISTINCT * FROM model_scores WHERE label IS NOT NULL AND split IS NOT NULL
 )"""

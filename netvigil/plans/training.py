@@ -25,7 +25,7 @@ from netvigil.sources.sinks import write_csv_folders
 from netvigil.sources.tables import feature_catalog, table_path, usable_records
 
 SEED = 1
-TREE_FEATURES = FEATURE_COLUMNS[:40]  # the reference tree job never sees the last feature
+TREE_FEATURES = FEATURE_COLUMNS[:40]  # the classic tree job leaves out the last feature
 
 
 def _split_records(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -15,6 +15,8 @@ already present are skipped on a restart.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,5 +57,12 @@ def merge_by_arrival_day(spark: SparkSession, records: DataFrame, target: str, t
     for day in days:
         if day in done:
             continue
-        merge_batch(spark, records.where(_day_of(ts_col) == F.lit(day)), target, day, key)
+        merge_batch(spark, records.where(day_range(ts_col, day)), target, day, key)
     return spark.read.parquet(target)
+
+
+def day_range(ts_col: str, day: str):
+    """`ts_col` within the UTC day, as a plain range predicate that reaches the Parquet scan."""
+    start = datetime.datetime.fromisoformat(day).replace(tzinfo=datetime.timezone.utc)
+    end = start + datetime.timedelta(days=1)
+    return (F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end))

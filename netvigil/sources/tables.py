@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from netvigil.functions.columns import CLASS_COLUMN, FEATURE_COLUMNS
 
-# The reference input layout: 41 nullable doubles then the class string, by position.
+# The classic input layout: 41 nullable doubles then the class string, by position.
 RECORD_SCHEMA = T.StructType(
     [T.StructField(c, T.DoubleType(), True) for c in FEATURE_COLUMNS]
     + [T.StructField(CLASS_COLUMN, T.StringType(), True)]

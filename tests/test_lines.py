@@ -1,4 +1,4 @@
-"""Landed-line queries against their reference SQL, and small hand-made lines."""
+"""Landed-line queries against their SQL statements, and small hand-made lines."""
 
 import pytest
 from pyspark.sql import functions as F

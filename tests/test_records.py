@@ -1,4 +1,4 @@
-"""Record queries against their reference SQL, chi-square checks and the merge."""
+"""Record queries against their SQL statements, chi-square checks and the merge."""
 
 import math
 

@@ -1,4 +1,4 @@
-"""Stored-score queries against their reference SQL, plus the hand-worked tie case."""
+"""Stored-score queries against their SQL statements, plus the hand-worked tie case."""
 
 import pytest
 from pyspark.sql import functions as F
