@@ -38,29 +38,25 @@ def _score_band(score: str, buckets: int, score_range: tuple[float, float] | Non
 
 def score_points(df: DataFrame, group_cols: list[str], score: str = "probability",
                  label: str = "label") -> DataFrame:
-    """One row per (group, distinct score) with its positives and negatives."""
-    is_pos = F.col(label) == F.lit(1.0)
-    return df.groupBy(*group_cols, score).agg(
-        F.count_if(is_pos).alias("pos"), F.count_if(~is_pos).alias("neg"))
+    """One row per (group, distinct score) with its positives and negatives.
 
+    pos and the row count are plain sums (no shared sub-expression), so every branch
+    that starts from these points reuses one shuffle.
+    """
+    agg = df.groupBy(*group_cols, score).agg(
+        F.sum((F.col(label) == F.lit(1.0)).cast("long")).alias("pos"), F.count(F.lit(1)).alias("_n"))
+    return agg.select(*group_cols, score, "pos", (F.col("_n") - F.col("pos")).alias("neg"))
 
-def cumulative_counts(points: DataFrame, group_cols: list[str], score: str = "probability",
-                      buckets: int = DEFAULT_BUCKETS, score_range: tuple[float, float] | None = (0.0, 1.0)
-                      ) -> DataFrame:
-    """Add tp / fp (rows scoring >= this point), point index k and group totals P / N.
 
-    `points` is the output of `score_points`. Adds columns: tp, fp (cumulative
-    positives and negatives at or above the score), k (1 for the highest score),
-    P, N (group totals) and m (number of points in the group).
-    """
-    pts = points.withColumn("_band", _score_band(score, buckets, score_range))
+def _band_offsets(pts: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Per (group, band): totals of all higher bands, and the group totals P, N, m (small)."""
     band_totals = pts.groupBy(*group_cols, "_band").agg(
         F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"), F.count(F.lit(1)).alias("_bpts"))
     higher = Window.partitionBy(*group_cols).orderBy(F.col("_band").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)
-    offsets = band_totals.select(
-        *group_cols, "_band",
+    return band_totals.select(
+        *group_cols, "_band", "_bneg",
         F.coalesce(F.sum("_bpos").over(higher), F.lit(0)).alias("_opos"),
         F.coalesce(F.sum("_bneg").over(higher), F.lit(0)).alias("_oneg"),
         F.coalesce(F.sum("_bpts").over(higher), F.lit(0)).alias("_opts"),
@@ -68,15 +64,31 @@ def cumulative_counts(points: DataFrame, group_cols: list[str], score: str = "pr
         F.sum("_bneg").over(whole).alias("N"),
         F.sum("_bpts").over(whole).alias("m"),
     )
+
+
+def _within_bands(pts: DataFrame, group_cols: list[str], score: str) -> DataFrame:
+    """Running positives / negatives / point rank inside each (group, band), by score descending."""
     within = Window.partitionBy(*group_cols, "_band").orderBy(F.col(score).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    running = pts.select(
+    return pts.select(
         *group_cols, "_band", score, "pos", "neg",
         F.sum("pos").over(within).alias("_rpos"),
         F.sum("neg").over(within).alias("_rneg"),
         F.row_number().over(within).alias("_rk"),
     )
-    out = running.join(offsets, [*group_cols, "_band"])
+
+
+def cumulative_counts(points: DataFrame, group_cols: list[str], score: str = "probability",
+                      buckets: int = DEFAULT_BUCKETS, score_range: tuple[float, float] | None = (0.0, 1.0)
+                      ) -> DataFrame:
+    """Add tp / fp (rows scoring >= this point), point index k and group totals P / N.
+
+    `points` is the output of `score_points`. Adds columns: tp, fp (cumulative
+    positives and negatives at or above the score), k (1 for the highest score),
+    P, N (group totals) and m (number of points in the group).
+    """
+    pts = points.withColumn("_band", _score_band(score, buckets, score_range))
+    out = _within_bands(pts, group_cols, score).join(_band_offsets(pts, group_cols), [*group_cols, "_band"])
     return out.select(
         *group_cols, score, "pos", "neg",
         (F.col("_opos") + F.col("_rpos")).cast("bigint").alias("tp"),
@@ -97,18 +109,21 @@ def roc_curve(scored: DataFrame, group_cols: list[str], score: str = "probabilit
     """ROC points per group: point 0 at (0,0), one per distinct score, then (1,1).
 
     Columns: group..., point, threshold, fpr, tpr. Rates are null when the group has
-    no negatives (fpr) or no positives (tpr).
+    no negatives (fpr) or no positives (tpr). The two end points are emitted by the
+    row of the highest score, in the same pass as the others.
     """
     cum = cumulative_counts(score_points(scored, group_cols, score, label), group_cols, score, buckets)
-    inner = cum.select(
-        *group_cols, F.col("k").alias("point"), F.col(score).cast("double").alias("threshold"),
-        _ratio(F.col("fp"), F.col("N")).alias("fpr"), _ratio(F.col("tp"), F.col("P")).alias("tpr"))
-    ends = cum.where(F.col("k") == 1).select(*group_cols, "P", "N", "m")
-    first = ends.select(*group_cols, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
-                        _ratio(F.lit(0), F.col("N")).alias("fpr"), _ratio(F.lit(0), F.col("P")).alias("tpr"))
-    last = ends.select(*group_cols, (F.col("m") + 1).alias("point"), F.lit(None).cast("double").alias("threshold"),
-                       _ratio(F.col("N"), F.col("N")).alias("fpr"), _ratio(F.col("P"), F.col("P")).alias("tpr"))
-    return first.unionByName(inner).unionByName(last)
+    P, N = F.col("P"), F.col("N")
+
+    def point(k, threshold, fp, tp):
+        return F.struct(k.cast("int").alias("point"), threshold.cast("double").alias("threshold"),
+                        _ratio(fp, N).alias("fpr"), _ratio(tp, P).alias("tpr"))
+
+    inner = point(F.col("k"), F.col(score), F.col("fp"), F.col("tp"))
+    start = point(F.lit(0), F.lit(None), F.lit(0), F.lit(0))
+    end = point(F.col("m") + 1, F.lit(None), N, P)
+    pts = F.when(F.col("k") == 1, F.array(start, inner, end)).otherwise(F.array(inner))
+    return cum.select(*group_cols, F.inline(pts))
 
 
 def f_measure_by_threshold(scored: DataFrame, group_cols: list[str], score: str = "probability",
@@ -137,11 +152,21 @@ def area_under_roc(scored: DataFrame, group_cols: list[str], score: str = "proba
     """Exact AUC per group: pairs ranked correctly, ties counted one half.
 
     Equal to the trapezoid area under `roc_curve`; null when a class is missing.
+    sum over points of neg * (tp - pos / 2) splits into a part inside each band (from
+    the within-band running sums) and higher-band positives times the band's
+    negatives, so only small per-(group, band) tables are joined.
     """
-    cum = cumulative_counts(score_points(scored, group_cols, score, label), group_cols, score, buckets,
-                            score_range)
-    pairs = F.col("neg").cast("double") * (F.col("tp").cast("double") - F.col("pos").cast("double") / 2.0)
-    agg = cum.groupBy(*group_cols).agg(F.sum(pairs).alias("_s"), F.first("P").alias("P"), F.first("N").alias("N"))
+    pts = score_points(scored, group_cols, score, label).withColumn(
+        "_band", _score_band(score, buckets, score_range))
+    w = _within_bands(pts, group_cols, score)
+    inside = w.groupBy(*group_cols, "_band").agg(
+        F.sum(F.col("neg").cast("double") * (F.col("_rpos").cast("double") - F.col("pos").cast("double") / 2.0))
+        .alias("_in"))
+    offs = _band_offsets(pts, group_cols)
+    per_band = inside.join(offs, [*group_cols, "_band"]).select(
+        *group_cols, "P", "N", (F.col("_in") + F.col("_opos").cast("double") * F.col("_bneg")).alias("_s"))
+    agg = per_band.groupBy(*group_cols).agg(F.sum("_s").alias("_s"), F.first("P").alias("P"),
+                                            F.first("N").alias("N"))
     return agg.select(*group_cols, F.when((F.col("P") > 0) & (F.col("N") > 0),
                                           F.col("_s") / (F.col("P").cast("double") * F.col("N").cast("double")))
                       .alias("auc"))

@@ -52,9 +52,12 @@ def vectors(df: DataFrame, cols: list[str], out: str = "features", keep: list[st
     res = va.transform(df)
     if keep is not None:
         res = res.select(*keep, out)
-    if not persist:
-        return res
-    res = res.persist(StorageLevel.MEMORY_AND_DISK)
+    return persist_sized(res) if persist else res
+
+
+def persist_sized(df: DataFrame) -> DataFrame:
+    """Persist `df` coalesced to about one partition per ROWS_PER_PARTITION rows."""
+    res = df.persist(StorageLevel.MEMORY_AND_DISK)
     fitted = sized(res, res.count())
     if fitted is res:
         return res
