@@ -264,3 +264,23 @@ def merge_connection_records(spark: SparkSession, data_dir: str, output_dir: str
 
 
 MERGE_CONNECTION_RECORDS_SQL = "SELECT DISTINCT * FROM conn_records"
+
+
+def late_arrival_by_sensor(spark: SparkSession, data_dir: str, late_after_s: int = 3600) -> DataFrame:
+    """Per sensor: records, records arriving more than `late_after_s` after capture, their share
+    and the longest delay in hours; the figures to size a streaming watermark by."""
+    recs = unique_records(spark, data_dir)
+    delay = (F.unix_micros(F.col("ingest_ts")) - F.unix_micros(F.col("capture_ts"))) / 1e6
+    agg = recs.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(delay > F.lit(late_after_s)).alias("late"),
+        F.max(delay).alias("_max"))
+    return agg.select("sensor_id", "records", "late", (F.col("late") * 100.0 / F.col("records")).alias("late_pct"),
+                      (F.col("_max") / 3600.0).alias("max_delay_hours"))
+
+
+LATE_ARRIVAL_BY_SENSOR_SQL = f"""WITH {_RECORDS_CTE},
+d AS (SELECT sensor_id, (epoch_us(ingest_ts) - epoch_us(capture_ts)) / 1e6 AS delay FROM r)
+SELECT sensor_id, count(*) AS records, count(*) FILTER (WHERE delay > 3600) AS late,
+       (count(*) FILTER (WHERE delay > 3600)) * 100.0 / count(*) AS late_pct,
+       max(delay) / 3600.0 AS max_delay_hours
+FROM d GROUP BY sensor_id"""

@@ -22,7 +22,7 @@ from netvigil.operators import selection as S
 from netvigil.operators import tuning as T
 from netvigil.session import input_signature, output_path
 from netvigil.sources.sinks import write_csv_folders
-from netvigil.sources.tables import feature_catalog, table_path, usable_records
+from netvigil.sources.tables import feature_catalog, table_path, unique_records, usable_records
 
 SEED = 1
 TREE_FEATURES = FEATURE_COLUMNS[:40]  # the classic tree job leaves out the last feature
@@ -43,7 +43,7 @@ class TreeFit:
 
 def fit_tree(spark: SparkSession, data_dir: str, seed: int = SEED, features: list[str] = TREE_FEATURES) -> TreeFit:
     recs = _split_records(spark, data_dir, seed)
-    mapping = P.label_index(recs)
+    mapping = P.label_index(unique_records(spark, data_dir, require_class=True))
     labelled = P.apply_label_index(recs, mapping, max_classes=2)
     data = M.vectors(labelled, features, keep=["rec_id", "split", "label"])
     model = M.train_decision_tree(data.where(F.col("split") == P.TRAIN), seed=seed)
@@ -64,6 +64,17 @@ def predict_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.model.transform(fit.data).select("rec_id", "split", "label", "prediction")
 
 
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini importance of each feature in the trained tree, by name; importances sum to 1."""
+    fit = fit_tree(spark, data_dir)
+    imp = fit.model.featureImportances.toArray()
+    fit.data.unpersist()
+    rows = [(i, float(v)) for i, v in enumerate(imp)]
+    df = spark.createDataFrame(rows, "position int, importance double")
+    cat = F.broadcast(feature_catalog(spark, data_dir).select("position", "column_name", "feature_name"))
+    return df.join(cat, "position").select("position", "column_name", "feature_name", "importance")
+
+
 # ---------------------------------------------------------------- logistic regression
 
 

@@ -156,3 +156,12 @@ def test_candidate_order_is_tie_break_order():
     assert c[1].settings["regParam"] == 0.5 and c[9].settings["fitIntercept"] is False
     means = [(x, 0.9) for x in c]
     assert T.best_candidate(means).index == 0
+
+
+def test_tree_importance(spark):
+    d = data_dir("sf0.01")
+    imp = {r.position: r.importance for r in q.tree_feature_importance(spark, d).collect()}
+    assert len(imp) == 40 and all(v >= 0 for v in imp.values()) and sum(imp.values()) == pytest.approx(1.0)
+    used = {int(m.group(1)) for m in (re.match(r"\s*If \(feature (\d+)", r.rule)
+                                      for r in q.decision_tree_rules(spark, d).collect()) if m}
+    assert {p for p, v in imp.items() if v > 0} <= used

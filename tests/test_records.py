@@ -123,3 +123,8 @@ def test_merge_is_idempotent(spark, scratch_dir):
     day = days[len(days) // 2]
     merge_batch(spark, recs.where(F.date_format("ingest_ts", "yyyy-MM-dd") == day), target, day)
     assert_same(spark.read.parquet(target).select(*recs.columns), d, q.MERGE_CONNECTION_RECORDS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_arrivals_match_sql(spark, folder):
+    assert_same(q.late_arrival_by_sensor(spark, data_dir(folder)), data_dir(folder), q.LATE_ARRIVAL_BY_SENSOR_SQL)
