@@ -36,6 +36,9 @@ LOGISTIC_ELASTIC_NET = 0.8
 # one task per partition, so many tiny partitions cost more in scheduling than they
 # save; large inputs still spread over up to a few tasks per core of the cluster.
 ROWS_PER_PARTITION = 500_000
+# Trees make few passes, each heavy (binning and histograms per node), so they get
+# smaller partitions and more parallelism.
+TREE_ROWS_PER_PARTITION = 25_000
 
 
 def sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
@@ -46,19 +49,19 @@ def sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION
 
 
 def vectors(df: DataFrame, cols: list[str], out: str = "features", keep: list[str] | None = None,
-            persist: bool = True) -> DataFrame:
+            persist: bool = True, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Assemble `cols` into an ML vector column (failing on nulls); persist it, sized to its rows."""
     va = VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error")
     res = va.transform(df)
     if keep is not None:
         res = res.select(*keep, out)
-    return persist_sized(res) if persist else res
+    return persist_sized(res, rows_per_partition) if persist else res
 
 
-def persist_sized(df: DataFrame) -> DataFrame:
-    """Persist `df` coalesced to about one partition per ROWS_PER_PARTITION rows."""
+def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Persist `df` coalesced to about one partition per `rows_per_partition` rows."""
     res = df.persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = sized(res, res.count())
+    fitted = sized(res, res.count(), rows_per_partition)
     if fitted is res:
         return res
     fitted = fitted.persist(StorageLevel.MEMORY_AND_DISK)

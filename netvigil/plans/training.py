@@ -45,7 +45,7 @@ def fit_tree(spark: SparkSession, data_dir: str, seed: int = SEED, features: lis
     recs = _split_records(spark, data_dir, seed)
     mapping = P.label_index(unique_records(spark, data_dir, require_class=True))
     labelled = P.apply_label_index(recs, mapping, max_classes=2)
-    data = M.vectors(labelled, features, keep=["rec_id", "split", "label"])
+    data = M.vectors(labelled, features, keep=["rec_id", "split", "label"], rows_per_partition=M.TREE_ROWS_PER_PARTITION)
     model = M.train_decision_tree(data.where(F.col("split") == P.TRAIN), seed=seed)
     return TreeFit(model, data)
 

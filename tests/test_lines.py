@@ -79,3 +79,14 @@ def test_rules_on_small_lines(spark):
     typed = L.typed_read(_lines(spark, ["1,x,normal", "1,,anomaly", "1,2"])).orderBy("line_id").collect()
     assert (typed[0]._c0, typed[0]._c1, typed[0]._c2) == (1.0, None, None)
     assert typed[0]._c41 is None and typed[2]._c41 is None
+
+
+def test_csv_sinks(spark, scratch_dir):
+    from netvigil.sources.sinks import write_csv_append, write_csv_replace
+    df = spark.createDataFrame([(0.0, 1.0), (1.0, 1.0)], "label double, prediction double")
+    write_csv_replace(df, scratch_dir + "/r")
+    write_csv_replace(df, scratch_dir + "/r")
+    assert spark.read.option("header", True).csv(scratch_dir + "/r").count() == 2
+    write_csv_append(df, scratch_dir + "/a", single_file=True)
+    write_csv_append(df, scratch_dir + "/a", single_file=True)
+    assert spark.read.option("header", True).csv(scratch_dir + "/a").count() == 4
