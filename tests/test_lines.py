@@ -1,7 +1,6 @@
 """Landed-line queries against their SQL statements, and small hand-made lines."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from netvigil.plans import lines as q

@@ -124,7 +124,6 @@ def test_grid_search_invariants(spark):
     assert means[zero.index] == pytest.approx(0.5)
     # one candidate by hand: fit on folds 1 and 2, exact AUC on fold 0
     from netvigil.operators import prepare as P
-    from netvigil.operators import selection as S
     train = P.keyed_folds(res.data.where(F.col("split") == "train"), 1, 3)
     vec = M.vectors(train, res.columns, keep=["label", "fold"])
     c = res.grid[0].settings

@@ -2,9 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from netvigil.plans.records import score_records
 from netvigil.sources import lines as L
 from netvigil.sources.tables import CONN_RECORDS_SCHEMA, LINES_SCHEMA, MODEL_SCORES_SCHEMA
