@@ -48,15 +48,16 @@ def score_points(df: DataFrame, group_cols: list[str], score: str = "probability
     return agg.select(*group_cols, score, "pos", (F.col("_n") - F.col("pos")).alias("neg"))
 
 
-def _band_offsets(pts: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Per (group, band): totals of all higher bands, and the group totals P, N, m (small)."""
-    band_totals = pts.groupBy(*group_cols, "_band").agg(
-        F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"), F.count(F.lit(1)).alias("_bpts"))
+def _band_offsets(band_totals: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Per (group, band): totals of all higher bands, and the group totals P, N, m (small).
+
+    `band_totals` has one row per (group, band) with _bpos, _bneg and _bpts.
+    """
     higher = Window.partitionBy(*group_cols).orderBy(F.col("_band").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)
     return band_totals.select(
-        *group_cols, "_band", "_bneg",
+        "*",
         F.coalesce(F.sum("_bpos").over(higher), F.lit(0)).alias("_opos"),
         F.coalesce(F.sum("_bneg").over(higher), F.lit(0)).alias("_oneg"),
         F.coalesce(F.sum("_bpts").over(higher), F.lit(0)).alias("_opts"),
@@ -66,6 +67,12 @@ def _band_offsets(pts: DataFrame, group_cols: list[str]) -> DataFrame:
     )
 
 
+def _band_sums(within: DataFrame, group_cols: list[str], *extra) -> DataFrame:
+    """One row per (group, band) from the within-band rows: positives, negatives, points."""
+    return within.groupBy(*group_cols, "_band").agg(
+        F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"), F.count(F.lit(1)).alias("_bpts"), *extra)
+
+
 def _within_bands(pts: DataFrame, group_cols: list[str], score: str) -> DataFrame:
     """Running positives / negatives / point rank inside each (group, band), by score descending."""
     within = Window.partitionBy(*group_cols, "_band").orderBy(F.col(score).desc()).rowsBetween(
@@ -88,7 +95,9 @@ def cumulative_counts(points: DataFrame, group_cols: list[str], score: str = "pr
     P, N (group totals) and m (number of points in the group).
     """
     pts = points.withColumn("_band", _score_band(score, buckets, score_range))
-    out = _within_bands(pts, group_cols, score).join(_band_offsets(pts, group_cols), [*group_cols, "_band"])
+    within = _within_bands(pts, group_cols, score)
+    offsets = _band_offsets(_band_sums(within, group_cols), group_cols).drop("_bpos", "_bneg", "_bpts")
+    out = within.join(offsets, [*group_cols, "_band"])
     return out.select(
         *group_cols, score, "pos", "neg",
         (F.col("_opos") + F.col("_rpos")).cast("bigint").alias("tp"),
@@ -154,17 +163,15 @@ def area_under_roc(scored: DataFrame, group_cols: list[str], score: str = "proba
     Equal to the trapezoid area under `roc_curve`; null when a class is missing.
     sum over points of neg * (tp - pos / 2) splits into a part inside each band (from
     the within-band running sums) and higher-band positives times the band's
-    negatives, so only small per-(group, band) tables are joined.
+    negatives, so the whole computation is one pipeline of aggregations with no join.
     """
     pts = score_points(scored, group_cols, score, label).withColumn(
         "_band", _score_band(score, buckets, score_range))
-    w = _within_bands(pts, group_cols, score)
-    inside = w.groupBy(*group_cols, "_band").agg(
-        F.sum(F.col("neg").cast("double") * (F.col("_rpos").cast("double") - F.col("pos").cast("double") / 2.0))
-        .alias("_in"))
-    offs = _band_offsets(pts, group_cols)
-    per_band = inside.join(offs, [*group_cols, "_band"]).select(
-        *group_cols, "P", "N", (F.col("_in") + F.col("_opos").cast("double") * F.col("_bneg")).alias("_s"))
+    inside = F.sum(F.col("neg").cast("double") * (F.col("_rpos").cast("double") - F.col("pos").cast("double") / 2.0))
+    bands = _band_offsets(_band_sums(_within_bands(pts, group_cols, score), group_cols, inside.alias("_in")),
+                          group_cols)
+    per_band = bands.select(*group_cols, "P", "N",
+                            (F.col("_in") + F.col("_opos").cast("double") * F.col("_bneg")).alias("_s"))
     agg = per_band.groupBy(*group_cols).agg(F.sum("_s").alias("_s"), F.first("P").alias("P"),
                                             F.first("N").alias("N"))
     return agg.select(*group_cols, F.when((F.col("P") > 0) & (F.col("N") > 0),
