@@ -136,16 +136,15 @@ FROM r WHERE NOT blank GROUP BY f[len(f)]"""
 
 
 def ingest_connection_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate landed lines, write the typed table and the quarantine table, return typed rows.
+    """Validate landed lines once, write the typed and quarantined lines, return the typed rows.
 
-    Both tables are replaced as a whole, so a rerun, or a restart after a stop, neither
-    duplicates nor loses a line. The typed table is read back from where it was written.
+    The output folder holds `kind=good` (typed rows) and `kind=bad` (quarantine, with the
+    reason) and is replaced as a whole, so a rerun, or a restart after a stop, neither
+    duplicates nor loses a line. The typed rows are read back from where they were written.
     """
     out = output_dir or output_path(spark, "ingest", "connection_lines")
-    lines = _lines(spark, data_dir)
-    L.bad_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    L.good_lines(lines, on_bad="drop").write.mode("overwrite").parquet(f"{out}/typed")
-    return spark.read.parquet(f"{out}/typed")
+    L.write_ingested(_lines(spark, data_dir), out)
+    return L.read_typed(spark, out)
 
 
 INGEST_CONNECTION_LINES_SQL = f"""WITH {_LINES_CTE}

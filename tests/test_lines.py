@@ -29,7 +29,8 @@ def test_ingest_partitions_lines(spark, scratch_dir, folder):
     assert_same(typed, d, q.INGEST_CONNECTION_LINES_SQL)
     # a rerun replaces both tables: same rows, nothing twice
     typed = q.ingest_connection_lines(spark, d, scratch_dir)
-    quarantine = spark.read.parquet(scratch_dir + "/quarantine")
+    quarantine = L.read_quarantine(spark, scratch_dir)
+    assert_same(quarantine, d, q.QUARANTINE_BAD_LINES_SQL)
     total = spark.read.parquet(d + "/conn_lines.parquet").count()
     assert typed.count() + quarantine.count() == total
     assert typed.join(quarantine, "line_id").count() == 0
