@@ -256,6 +256,7 @@ def refit_and_score(res: CvResult) -> DataFrame:
     s = res.best.settings
     model = M.train_logistic(data.where(F.col("split") == P.TRAIN), max_iter=s["maxIter"], reg_param=s["regParam"],
                              elastic_net=s["elasticNetParam"], fit_intercept=s["fitIntercept"])
+    data.unpersist()
     scored = M.LinearModel.of(model, res.columns).score(res.data, ["split", "label"])
     counts = scored.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
     auc = ev.area_under_roc(scored, ["split"])

@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 # Settings the library is tuned for: adaptive execution re-plans joins from runtime
 # sizes (a broadcast only when the built side really is small) and splits skewed
-# shuffle partitions; Arrow speeds the few pandas UDFs.
+# shuffle partitions; Arrow speeds the few pandas UDFs. The web UI stays off unless a
+# caller turns it on through `extra`.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    "spark.ui.enabled": "false",
 }
 
 
