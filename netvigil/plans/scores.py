@@ -323,3 +323,43 @@ SELECT s.score_id, s.run_id, s.rec_id, s.label AS stored_label, r.record_label,
        CASE WHEN r.rec_id IS NULL THEN 'missing' ELSE 'mismatch' END AS issue
 FROM s LEFT JOIN r USING (rec_id)
 WHERE r.rec_id IS NULL OR s.label IS DISTINCT FROM r.record_label"""
+
+
+def run_threshold_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's stored threshold beside the best-F1 threshold of its training scores.
+
+    stored_f1 is the F1 of the run's stored training predictions, best_f1 the best F1
+    any cut reaches on the same rows (score >= cut); drift = best_threshold − stored.
+    Runs without training rows keep nulls.
+    """
+    train = unique_scores(spark, data_dir).where(F.col("split") == "train")
+    best = ev.best_threshold(ev.f_measure_by_threshold(train, ["run_id"]), ["run_id"]).select(
+        "run_id", F.col("threshold").alias("best_threshold"), F.col("f_measure").alias("best_f1"))
+    conf = ev.confusion_counts(train, ["run_id"])
+    den = 2 * F.col("tp") + F.col("fp") + F.col("fn")
+    stored = conf.select("run_id", F.when(den > 0, 2.0 * F.col("tp") / den).alias("stored_f1"))
+    runs = read_table(spark, data_dir, "model_runs").select("run_id", "model_kind",
+                                                            F.col("threshold").alias("stored_threshold"))
+    return runs.join(best, "run_id", "left").join(stored, "run_id", "left").select(
+        "run_id", "model_kind", "stored_threshold", "stored_f1", "best_threshold", "best_f1",
+        (F.col("best_threshold") - F.col("stored_threshold")).alias("drift"))
+
+
+RUN_THRESHOLD_DRIFT_SQL = f"""WITH {_CUM_CTE},
+f AS (SELECT run_id, v AS threshold,
+             CASE WHEN tp > 0 THEN 2.0 * tp / (tp + fp + P) ELSE 0.0 END AS f_measure
+      FROM cum WHERE split = 'train'),
+b AS (SELECT run_id, threshold AS best_threshold, f_measure AS best_f1 FROM f
+      QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f_measure DESC, threshold DESC) = 1),
+c AS (SELECT run_id,
+             CASE WHEN 2 * count(*) FILTER (WHERE label = 1.0 AND prediction = 1.0)
+                       + count(*) FILTER (WHERE label <> 1.0 AND prediction = 1.0)
+                       + count(*) FILTER (WHERE label = 1.0 AND prediction <> 1.0) > 0
+                  THEN 2.0 * count(*) FILTER (WHERE label = 1.0 AND prediction = 1.0)
+                       / (2 * count(*) FILTER (WHERE label = 1.0 AND prediction = 1.0)
+                          + count(*) FILTER (WHERE label <> 1.0 AND prediction = 1.0)
+                          + count(*) FILTER (WHERE label = 1.0 AND prediction <> 1.0)) END AS stored_f1
+      FROM s WHERE split = 'train' GROUP BY run_id)
+SELECT r.run_id, r.model_kind, r.threshold AS stored_threshold, c.stored_f1, b.best_threshold, b.best_f1,
+       b.best_threshold - r.threshold AS drift
+FROM model_runs r LEFT JOIN b USING (run_id) LEFT JOIN c USING (run_id)"""

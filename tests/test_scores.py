@@ -24,6 +24,7 @@ CASES = [
     (q.split_counts, q.SPLIT_COUNTS_SQL),
     (q.class_balance, q.CLASS_BALANCE_SQL),
     (q.score_label_audit, q.SCORE_LABEL_AUDIT_SQL),
+    (q.run_threshold_drift, q.RUN_THRESHOLD_DRIFT_SQL),
 ]
 
 
