@@ -66,8 +66,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_tree_job(spark, records, args.output, features, key=key, dedupe=dedupe, started=started).show()
     else:
         on_bad = "drop" if args.drop_bad_lines else "error"
-        records = jobs.good_line_records(line_input(spark, args.input), on_bad)
-        jobs.run_logistic_job(spark, records, args.output, args.seed, started=started).show(truncate=False)
+        jobs.logistic_job_from_lines(spark, line_input(spark, args.input), args.output, args.seed, on_bad,
+                                     started=started).show(truncate=False)
 
 
 if __name__ == "__main__":
