@@ -126,3 +126,15 @@ def test_merge_is_idempotent(spark, scratch_dir):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_late_arrivals_match_sql(spark, folder):
     assert_same(q.late_arrival_by_sensor(spark, data_dir(folder)), data_dir(folder), q.LATE_ARRIVAL_BY_SENSOR_SQL)
+
+
+def test_merge_resumes_after_a_stop(spark, scratch_dir):
+    from netvigil.sources.merge import day_range, merge_batch, merge_by_arrival_day
+    d = data_dir("odd")
+    recs = spark.read.parquet(d + "/conn_records.parquet")
+    days = sorted(r.d for r in recs.select(F.date_format("ingest_ts", "yyyy-MM-dd").alias("d")).distinct().collect())
+    target = scratch_dir + "/merged"
+    for day in days[:3]:  # a run that stopped after three days
+        merge_batch(spark, recs.where(day_range("ingest_ts", day)), target, day)
+    merged = merge_by_arrival_day(spark, recs, target)
+    assert_same(merged.select(*recs.columns), d, q.MERGE_CONNECTION_RECORDS_SQL)

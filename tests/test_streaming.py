@@ -44,7 +44,8 @@ def test_score_and_hourly_streams_count_each_record_once(spark, scratch_dir):
     late = T0 + dt.timedelta(days=2)
     first = [_record(1, T0, T0, "normal"), _record(2, T0, T0, "anomaly"), _record(2, T0, T0, "anomaly")]
     second = [_record(3, T0 + dt.timedelta(hours=1), late, "normal", 0.5),
-              _record(4, T0, late, None), _record(3, T0 + dt.timedelta(hours=1), late, "normal", 0.5)]
+              _record(4, T0, late, None), _record(3, T0 + dt.timedelta(hours=1), late, "normal", 0.5),
+              _record(5, T0, late, "normal", 2.0)]  # late into an hour already counted
     landing = scratch_dir + "/landing"
     weights, b = {0: 0.5, 3: -1.0}, 0.2
     _land(spark, first, CONN_RECORDS_SCHEMA, landing)
@@ -63,9 +64,9 @@ def test_score_and_hourly_streams_count_each_record_once(spark, scratch_dir):
     scores = spark.read.parquet(scratch_dir + "/scores")
     expected = score_records(spark.createDataFrame(first + second, CONN_RECORDS_SCHEMA).dropDuplicates(["rec_id"]),
                              weights, b)
-    assert scores.count() == 4 and scores.exceptAll(expected).count() == 0
+    assert scores.count() == 5 and scores.exceptAll(expected).count() == 0
     hours = {r.window_start: (r.normal, r.anomaly) for r in spark.read.parquet(scratch_dir + "/hours").collect()}
-    assert hours == {T0: (1, 1), T0 + dt.timedelta(hours=1): (1, 0)}
+    assert hours == {T0: (2, 1), T0 + dt.timedelta(hours=1): (1, 0)}
 
 
 def test_confusion_stream(spark, scratch_dir):
