@@ -10,11 +10,17 @@ back to the feature position.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's functions inside the UDF itself, so Python workers need not have
+# the package installed (executors started without it, or from another folder).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _EPS = 1e-16
 _TINY = 1e-300
 _MAX_ITER = 1_000_000

@@ -45,7 +45,9 @@ def sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION
     """Coalesce `df` to about one partition per `rows_per_partition` rows (no shuffle)."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     target = max(1, min(math.ceil(rows / rows_per_partition), 4 * cores))
-    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
+    # Unconditional: a cached plan may report fewer partitions than a filtered scan of it
+    # reads, and coalescing never adds partitions.
+    return df.coalesce(target)
 
 
 def vectors(df: DataFrame, cols: list[str], out: str = "features", keep: list[str] | None = None,
@@ -59,15 +61,15 @@ def vectors(df: DataFrame, cols: list[str], out: str = "features", keep: list[st
 
 
 def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Persist `df` coalesced to about one partition per `rows_per_partition` rows."""
-    res = df.persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = sized(res, res.count(), rows_per_partition)
-    if fitted is res:
-        return res
-    fitted = fitted.persist(StorageLevel.MEMORY_AND_DISK)
-    fitted.count()
-    res.unpersist()
-    return fitted
+    """Persist `df` once and read it as about one partition per `rows_per_partition` rows.
+
+    The cached copy is coalesced to the cap of a few tasks per core (a cached plan would
+    otherwise keep every shuffle partition of its input); once its rows are counted,
+    a narrow `coalesce` over the cached blocks gives the learner its partition count.
+    """
+    cap = 4 * df.sparkSession.sparkContext.defaultParallelism
+    res = df.coalesce(cap).persist(StorageLevel.MEMORY_AND_DISK)
+    return sized(res, res.count(), rows_per_partition)
 
 
 def train_decision_tree(train: DataFrame, features: str = "features", label: str = "label",
