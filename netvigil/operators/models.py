@@ -1,6 +1,6 @@
 """Model building blocks on `pyspark.ml`: decision trees and elastic-net logistic regression.
 
-Training data is assembled into an ML vector column once and persisted, because every
+Training data is assembled into an ML vector column once and written, because every
 tree level and every optimiser iteration is a distributed pass over it. Scoring with
 fitted logistic weights is a plain column expression, so it stays in whole-stage
 codegen instead of going through vector UDFs.
@@ -12,7 +12,6 @@ import math
 import re
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
                                        LogisticRegression, LogisticRegressionModel)
 from pyspark.ml.feature import VectorAssembler
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netvigil.functions.columns import linear_margin, sigmoid
+from netvigil.session import output_path
 
 # Default tree settings: Gini impurity, depth 10, 32 bins.
 TREE_IMPURITY = "gini"
@@ -32,44 +32,36 @@ LOGISTIC_REG_PARAM = 0.3
 LOGISTIC_ELASTIC_NET = 0.8
 
 
-# Rows per cached partition of training data. Every optimiser iteration is one job with
-# one task per partition, so many tiny partitions cost more in scheduling than they
-# save; large inputs still spread over up to a few tasks per core of the cluster.
+# Rows per partition of training data. Every optimiser iteration is one job with one task
+# per partition, so many tiny partitions cost more in scheduling than they save.
 ROWS_PER_PARTITION = 500_000
 # Trees make few passes, each heavy (binning and histograms per node), so they get
 # smaller partitions and more parallelism.
 TREE_ROWS_PER_PARTITION = 25_000
 
 
-def sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Coalesce `df` to about one partition per `rows_per_partition` rows (no shuffle)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(math.ceil(rows / rows_per_partition), 4 * cores))
-    # Unconditional: a cached plan may report fewer partitions than a filtered scan of it
-    # reads, and coalescing never adds partitions.
-    return df.coalesce(target)
-
-
 def vectors(df: DataFrame, cols: list[str], out: str = "features", keep: list[str] | None = None,
-            persist: bool = True, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Assemble `cols` into an ML vector column (failing on nulls); persist it, sized to its rows."""
+            write: bool = True, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Assemble `cols` into an ML vector column (failing on nulls); write it, sized to its rows."""
     va = VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error")
     res = va.transform(df)
     if keep is not None:
         res = res.select(*keep, out)
-    return persist_sized(res, rows_per_partition) if persist else res
+    return write_sized(res, rows_per_partition) if write else res
 
 
-def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Persist `df` once and read it as about one partition per `rows_per_partition` rows.
+def write_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Write `df` to the shared folder and read it as about one partition per `rows_per_partition` rows.
 
-    The cached copy is coalesced to the cap of a few tasks per core (a cached plan would
-    otherwise keep every shuffle partition of its input); once its rows are counted,
-    a narrow `coalesce` over the cached blocks gives the learner its partition count.
+    Learners keep their own cached form of the data while they train, so nothing stays
+    cached here; a lost executor reads the table again. Only partitions that are too small
+    are merged, so their number grows with the data.
     """
-    cap = 4 * df.sparkSession.sparkContext.defaultParallelism
-    res = df.coalesce(cap).persist(StorageLevel.MEMORY_AND_DISK)
-    return sized(res, res.count(), rows_per_partition)
+    spark = df.sparkSession
+    path = output_path(spark, "training", unique=True)
+    df.write.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    return written.coalesce(max(1, math.ceil(written.count() / rows_per_partition)))
 
 
 def train_decision_tree(train: DataFrame, features: str = "features", label: str = "label",

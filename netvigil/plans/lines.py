@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.functions.columns import FEATURE_COLUMNS, NORMAL_CLASS
-from netvigil.session import output_path
+from netvigil.session import output_path_for
 from netvigil.sources import lines as L
-from netvigil.sources.tables import read_table
+from netvigil.sources.tables import read_table, table_path
 
 # Number test and clean-up rules of a landed line, in SQL.
 _NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -142,7 +142,7 @@ def ingest_connection_lines(spark: SparkSession, data_dir: str, output_dir: str
     reason) and is replaced as a whole, so a rerun, or a restart after a stop, neither
     duplicates nor loses a line. The typed rows are read back from where they were written.
     """
-    out = output_dir or output_path(spark, "ingest", "connection_lines")
+    out = output_dir or output_path_for(spark, table_path(data_dir, "conn_lines"), "ingest")
     L.write_ingested(_lines(spark, data_dir), out)
     return L.read_typed(spark, out)
 

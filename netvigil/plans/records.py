@@ -13,7 +13,7 @@ from netvigil.functions.columns import (CLASS_COLUMN, FEATURE_COLUMNS, NORMAL_CL
                                         sigmoid, unit_hash_sql)
 from netvigil.operators import prepare as P
 from netvigil.operators import selection as S
-from netvigil.sources.tables import feature_catalog, read_table, unique_records, usable_records
+from netvigil.sources.tables import feature_catalog, read_table, table_path, unique_records, usable_records
 
 DEFAULT_SEED = 1
 
@@ -252,12 +252,10 @@ def merge_connection_records(spark: SparkSession, data_dir: str, output_dir: str
     The default target lives in the shared output folder, named after the input, so a
     rerun resumes or leaves it unchanged.
     """
-    import hashlib
-
-    from netvigil.session import output_path
+    from netvigil.session import output_path_for
     from netvigil.sources.merge import merge_by_arrival_day
 
-    target = output_dir or output_path(spark, "merged", hashlib.md5(data_dir.encode()).hexdigest())
+    target = output_dir or output_path_for(spark, table_path(data_dir, "conn_records"), "merged")
     recs = read_table(spark, data_dir, "conn_records")
     merged = merge_by_arrival_day(spark, recs, target)
     return merged.select(*recs.columns)

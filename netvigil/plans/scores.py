@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from netvigil.operators import evaluation as ev
 from netvigil.operators.joins import join_small
-from netvigil.session import output_path
+from netvigil.session import output_path_for
 from netvigil.sources.sinks import write_csv_folders
-from netvigil.sources.tables import read_table, unique_scores
+from netvigil.sources.tables import read_table, table_path, unique_scores
 
 GROUP = ["run_id", "split"]
 
@@ -269,7 +269,7 @@ def export_predictions(spark: SparkSession, data_dir: str, output_dir: str | Non
     replaces the whole output. Files are written in parallel, not funnelled into one
     task. The returned counts are read back from what was written.
     """
-    out = output_dir or output_path(spark, "exports", "predictions")
+    out = output_dir or output_path_for(spark, table_path(data_dir, "model_scores"), "exports", "predictions")
     pairs = unique_scores(spark, data_dir).select("run_id", "split", "label", "prediction")
     write_csv_folders(pairs, out, ["run_id", "split"])
     back = spark.read.option("header", True).schema("label double, prediction double").csv(out)
@@ -287,7 +287,7 @@ def export_roc_curves(spark: SparkSession, data_dir: str, output_dir: str | None
     Rows are range-partitioned by (run, point) and sorted inside each file, so the part
     files of a folder, read in name order, list the points in order.
     """
-    out = output_dir or output_path(spark, "exports", "roc")
+    out = output_dir or output_path_for(spark, table_path(data_dir, "model_scores"), "exports", "roc")
     train = unique_scores(spark, data_dir).where(F.col("split") == "train")
     roc = ev.roc_curve(train, ["run_id"]).select(
         "run_id", "point", F.col("fpr").alias("FPR"), F.col("tpr").alias("TPR"))

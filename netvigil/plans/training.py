@@ -20,7 +20,7 @@ from netvigil.operators import models as M
 from netvigil.operators import prepare as P
 from netvigil.operators import selection as S
 from netvigil.operators import tuning as T
-from netvigil.session import input_signature, output_path
+from netvigil.session import input_signature, output_path_for
 from netvigil.sources.sinks import write_csv_folders
 from netvigil.sources.tables import feature_catalog, table_path, unique_records, usable_records
 
@@ -38,7 +38,7 @@ def _split_records(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
 @dataclass
 class TreeFit:
     model: object
-    data: DataFrame  # rec_id, split, label, features (persisted)
+    data: DataFrame  # rec_id, split, label, features (written)
 
 
 def fit_tree(spark: SparkSession, data_dir: str, seed: int = SEED, features: list[str] = TREE_FEATURES) -> TreeFit:
@@ -54,7 +54,6 @@ def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained Gini tree (depth <= 10, 32 bins, features _c0.._c39) as if/else rules."""
     fit = fit_tree(spark, data_dir)
     rules = M.tree_rules(fit.model)
-    fit.data.unpersist()
     return spark.createDataFrame(rules, "line_no int, rule string")
 
 
@@ -68,7 +67,6 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini importance of each feature in the trained tree, by name; importances sum to 1."""
     fit = fit_tree(spark, data_dir)
     imp = fit.model.featureImportances.toArray()
-    fit.data.unpersist()
     rows = [(i, float(v)) for i, v in enumerate(imp)]
     df = spark.createDataFrame(rows, "position int, importance double")
     cat = F.broadcast(feature_catalog(spark, data_dir).select("position", "column_name", "feature_name"))
@@ -98,7 +96,6 @@ def fit_logistic(spark: SparkSession, data_dir: str, seed: int = SEED, k: int =
     cols = [FEATURE_COLUMNS[p] for p in positions]
     vec = M.vectors(train, cols, keep=["label"])
     model = M.train_logistic(vec, **params)
-    vec.unpersist()
     return LogisticFit(model, M.LinearModel.of(model, cols), positions, data)
 
 
@@ -142,7 +139,7 @@ def predict_logistic(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     fit = fit_logistic(spark, data_dir)
     scored, _ = score_fit(fit)
-    out = output_dir or output_path(spark, "predict_logistic")
+    out = output_dir or output_path_for(spark, table_path(data_dir, "conn_records"), "predict_logistic")
     write_csv_folders(scored.select("split", "label", "prediction"), out, ["split"])
     return scored
 
@@ -196,7 +193,7 @@ def run_cv(spark: SparkSession, data_dir: str, seed: int = SEED, k: int = 30, fo
         def prepare(tr, va):
             pos = S.chosen_positions(S.chi_square_scores(tr, FEATURE_COLUMNS, "label"), k)
             cs = [FEATURE_COLUMNS[p] for p in pos]
-            return M.vectors(tr, cs, keep=["label"], persist=False), M.vectors(va, cs, keep=["label"], persist=False)
+            return M.vectors(tr, cs, keep=["label"], write=False), M.vectors(va, cs, keep=["label"], write=False)
 
         metrics = T.fold_metrics(train, _cv_estimator, cands, "fold", folds, "label", parallelism, prepare)
         positions = S.chosen_positions(S.chi_square_scores(train, FEATURE_COLUMNS, "label"), k)
@@ -204,8 +201,6 @@ def run_cv(spark: SparkSession, data_dir: str, seed: int = SEED, k: int = 30, fo
         data = None
     means = T.mean_metrics(metrics, cands)
     best = T.best_candidate(means)
-    if data is not None:
-        data.unpersist()
     _CV_RUNS[key] = (cands, metrics, means, best, cols)
     return CvResult(cands, metrics, means, best, base, cols)
 

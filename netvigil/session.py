@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,15 +41,13 @@ def build_session(app_name: str = "netvigil", master: str | None = None,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs: the checkpoint folder, else the warehouse."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir() or root
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+    """The shared folder for job outputs: the configured checkpoint folder, else the warehouse.
+
+    The setting itself is used, not the folder that Spark makes below it for each
+    application, so a later run finds what an earlier one wrote.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return root.rstrip("/")
 
 
@@ -80,6 +79,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def output_path_for(spark: SparkSession, input_path: str, *parts: str) -> str:
+    """A path below the shared folder that belongs to one state of one input.
+
+    A rerun over the same files finds its folder again; other or changed inputs get their own.
+    """
+    name = hashlib.md5(repr(input_signature(spark, input_path)).encode()).hexdigest()
+    return output_path(spark, *parts, name)
+
+
 def input_signature(spark: SparkSession, path: str) -> tuple:
     """(path, total size, latest modification time) of a file or folder, to key cached results."""
     p, fs = _fs(spark, path)

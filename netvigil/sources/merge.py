@@ -9,8 +9,7 @@ first brought a record. Merging day d:
 
 Each step only depends on earlier partitions, so merging a day again, or restarting
 after a stop at any point, rewrites the same rows: the table never holds an id twice
-and never loses one. A partition appears only when its write job commits, so days
-already present are skipped on a restart.
+and never loses one. Records that arrive later on a merged day join it at the next run.
 """
 
 from __future__ import annotations
@@ -46,17 +45,14 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, day: str, ke
 
 
 def merge_by_arrival_day(spark: SparkSession, records: DataFrame, target: str, ts_col: str = "ingest_ts",
-                         key: str = "rec_id", resume: bool = True) -> DataFrame:
+                         key: str = "rec_id") -> DataFrame:
     """Merge `records` into `target` one arrival day at a time, oldest first.
 
     The list of days is a small driver-side loop over batch boundaries; every batch is
-    a distributed anti join and write. With `resume`, days already merged are skipped.
+    a distributed anti join and write. To merge new days only, pass only their records.
     """
     days = [r.d for r in records.select(_day_of(ts_col).alias("d")).distinct().orderBy("d").collect()]
-    done = set(merged_days(spark, target)) if resume else set()
     for day in days:
-        if day in done:
-            continue
         merge_batch(spark, records.where(day_range(ts_col, day)), target, day, key)
     return spark.read.parquet(target)
 

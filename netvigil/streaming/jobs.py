@@ -5,18 +5,19 @@ restart resumes where it stopped:
 
 * ingestion writes each micro-batch into its own `batch=<id>` folder with overwrite,
   so a batch replayed after a failure replaces its own output instead of adding to it;
-* scoring appends to a Parquet file sink, whose commit log makes it exactly-once;
-* the monitoring counts keep running aggregates in the state store and replace a small
-  result table with the full, current result after every batch (complete mode), so
-  late rows update their window.
-
-Copies of a key carry the same event time, so de-duplication uses a watermark on that
-time (`dropDuplicatesWithinWatermark`): state for a key is kept only as long as a copy
-can still arrive, instead of growing with every id ever seen.
+* scoring does the same, for records that no earlier batch had;
+* the monitoring counts write each batch's own counts likewise, and replace a small
+  result table with their sums, so late rows update their window.
+
+Copies of a key carry the same event time. A batch is therefore compared with the keys
+that earlier batches stored for the same days, on disk and not in a state store. A first
+arrival counts however late it is, and memory does not grow with the ids ever seen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from netvigil.functions.columns import CLASS_COLUMN, NORMAL_CLASS
 from netvigil.operators.evaluation import confusion_counts
+from netvigil.session import list_dirs
 from netvigil.sources import lines as L
 
 BATCH_COL = "batch"
@@ -64,49 +66,76 @@ def ingest_lines_stream(lines: DataFrame, table_dir: str, quarantine_dir: str, c
     return _start(lines.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
+def _first_arrivals(batch: DataFrame, batch_id: int, key: str, event_time: str, seen_dir: str) -> DataFrame:
+    """The batch's rows, one per key, whose key no earlier batch had; cached, and remembered in `seen_dir`.
+
+    Keys of this batch number and later ones are ignored, so a replayed batch finds the same rows.
+    """
+    spark = batch.sparkSession
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(event_time)) / 86_400_000_000).cast("int"))
+    fresh = batch.dropDuplicates([key]).withColumn("_day", F.coalesce(day.cast("string"), F.lit("none")))
+    if any(int(d.split("=", 1)[1]) < batch_id for d in list_dirs(spark, seen_dir) if d.startswith(f"{BATCH_COL}=")):
+        seen = (spark.read.schema(f"{key} long, {BATCH_COL} long, _day string").parquet(seen_dir)
+                .where(F.col(BATCH_COL) < batch_id))
+        days = [r[0] for r in fresh.select("_day").distinct().collect()]  # one or a few per batch
+        fresh = fresh.join(seen.where(F.col("_day").isin(days)).select(key), key, "left_anti")
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    fresh.select(key, "_day").write.mode("overwrite").partitionBy("_day").parquet(f"{seen_dir}/{BATCH_COL}={batch_id}")
+    return fresh
+
+
 def score_records_stream(records: DataFrame, weights, intercept: float, threshold: float, table_dir: str,
-                         checkpoint: str, event_time: str = "ingest_ts", dedupe_delay: str = "1 day",
-                         available_now: bool = True) -> StreamingQuery:
-    """Score each rec_id once, at its first arrival, appending to an exactly-once Parquet table."""
+                         checkpoint: str, event_time: str = "ingest_ts", available_now: bool = True) -> StreamingQuery:
+    """Score each rec_id once, at its first arrival, into `<table>/batch=<id>` (see `read_batches`)."""
     from netvigil.plans.records import score_records
 
-    first = records.withWatermark(event_time, dedupe_delay).dropDuplicatesWithinWatermark(["rec_id"])
-    scored = score_records(first, weights, intercept, threshold)
-    writer = scored.writeStream.format("parquet").outputMode("append").option("path", table_dir)
-    return _start(writer, checkpoint, available_now)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        first = _first_arrivals(batch, batch_id, "rec_id", event_time, f"{checkpoint}-seen")
+        score_records(first, weights, intercept, threshold).write.mode("overwrite").parquet(
+            f"{table_dir}/{BATCH_COL}={batch_id}")
+        first.unpersist()
+
+    return _start(records.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
-def _replace_result(result_dir: str):
+def _running_counts(rows: DataFrame, key: str, event_time: str, groups: list[str], count: Callable[[DataFrame], DataFrame],
+                    result_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep `result_dir` at the sums of `count` over the first arrivals of all batches."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(result_dir)
-    return write_batch
+        first = _first_arrivals(batch, batch_id, key, event_time, f"{checkpoint}-seen")
+        counts_dir = f"{checkpoint}-counts"
+        count(first).write.mode("overwrite").parquet(f"{counts_dir}/{BATCH_COL}={batch_id}")
+        first.unpersist()
+        parts = read_batches(batch.sparkSession, counts_dir)
+        sums = [F.sum(c).alias(c) for c in parts.columns if c not in groups]
+        parts.groupBy(*groups).agg(*sums).coalesce(1).write.mode("overwrite").parquet(result_dir)
+
+    return _start(rows.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
-def hourly_class_counts_stream(records: DataFrame, result_dir: str, checkpoint: str,
-                               event_time: str = "ingest_ts", dedupe_delay: str = "1 day",
+def hourly_class_counts_stream(records: DataFrame, result_dir: str, checkpoint: str, event_time: str = "ingest_ts",
                                available_now: bool = True) -> StreamingQuery:
-    """Normal / anomaly counts per capture hour; late records still update their hour.
+    """Normal / anomaly counts per capture hour; a record counts however late it arrives.
 
     The result holds one row per hour with records, a small table rewritten whole
     after each batch.
     """
-    first = (records.withWatermark(event_time, dedupe_delay).dropDuplicatesWithinWatermark(["rec_id"])
-             .where(F.col(CLASS_COLUMN).isNotNull()))
-    counts = first.groupBy(F.window("capture_ts", "1 hour").start.alias("window_start")).agg(
-        F.count_if(F.col(CLASS_COLUMN) == NORMAL_CLASS).alias("normal"),
-        F.count_if(F.col(CLASS_COLUMN) != NORMAL_CLASS).alias("anomaly"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_replace_result(result_dir))
-    return _start(writer, checkpoint, available_now)
+    def count(first: DataFrame) -> DataFrame:
+        return (first.where(F.col(CLASS_COLUMN).isNotNull())
+                .groupBy(F.window("capture_ts", "1 hour").start.alias("window_start")).agg(
+                    F.count_if(F.col(CLASS_COLUMN) == NORMAL_CLASS).alias("normal"),
+                    F.count_if(F.col(CLASS_COLUMN) != NORMAL_CLASS).alias("anomaly")))
+
+    return _running_counts(records, "rec_id", event_time, ["window_start"], count, result_dir, checkpoint, available_now)
 
 
 def confusion_counts_stream(scores: DataFrame, result_dir: str, checkpoint: str, event_time: str = "scored_at",
-                            dedupe_delay: str = "1 day", available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True) -> StreamingQuery:
     """Running tp / fp / tn / fn per run and split as scores arrive, each score_id once."""
-    first = (scores.withWatermark(event_time, dedupe_delay).dropDuplicatesWithinWatermark(["score_id"])
-             .where(F.col("label").isNotNull() & F.col("split").isNotNull()))
-    counts = confusion_counts(first, ["run_id", "split"])
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_replace_result(result_dir))
-    return _start(writer, checkpoint, available_now)
+    def count(first: DataFrame) -> DataFrame:
+        return confusion_counts(first.where(F.col("label").isNotNull() & F.col("split").isNotNull()), ["run_id", "split"])
+
+    return _running_counts(scores, "score_id", event_time, ["run_id", "split"], count, result_dir, checkpoint, available_now)
 
 
 def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:

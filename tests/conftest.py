@@ -43,3 +43,9 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="netvigil-run-")
+
+
+@pytest.fixture()
+def table(spark):
+    """A function from rows and a schema to a DataFrame."""
+    return spark.createDataFrame

@@ -138,3 +138,12 @@ def test_merge_resumes_after_a_stop(spark, scratch_dir):
         merge_batch(spark, recs.where(day_range("ingest_ts", day)), target, day)
     merged = merge_by_arrival_day(spark, recs, target)
     assert_same(merged.select(*recs.columns), d, q.MERGE_CONNECTION_RECORDS_SQL)
+
+
+def test_merge_adds_records_of_a_day_that_grew(spark, scratch_dir):
+    from netvigil.sources.merge import merge_by_arrival_day
+    day = "timestamp '2026-03-02 10:00:00' as ingest_ts"
+    first = spark.sql(f"select 1L as rec_id, {day}")
+    merge_by_arrival_day(spark, first, scratch_dir + "/merged")
+    grown = merge_by_arrival_day(spark, first.union(spark.sql(f"select 2L as rec_id, {day}")), scratch_dir + "/merged")
+    assert sorted(r.rec_id for r in grown.collect()) == [1, 2]

@@ -7,7 +7,8 @@ from netvigil import session
 
 def test_paths_live_under_the_checkpoint_folder(spark):
     root = session.shared_root(spark)
-    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root == configured.rstrip("/")
     a = session.output_path(spark, "x", "y")
     b = session.output_path(spark, "x", unique=True)
     assert a == root + "/netvigil/x/y" and b.startswith(root + "/netvigil/x/") and b != a

@@ -61,7 +61,7 @@ def test_score_and_hourly_streams_count_each_record_once(spark, scratch_dir):
     _land(spark, second, CONN_RECORDS_SCHEMA, landing)
     for start in (start_scores, start_hours):
         S.run_to_end(start(S.read_landing(spark, landing, CONN_RECORDS_SCHEMA)))
-    scores = spark.read.parquet(scratch_dir + "/scores")
+    scores = S.read_batches(spark, scratch_dir + "/scores")
     expected = score_records(spark.createDataFrame(first + second, CONN_RECORDS_SCHEMA).dropDuplicates(["rec_id"]),
                              weights, b)
     assert scores.count() == 5 and scores.exceptAll(expected).count() == 0
@@ -85,3 +85,20 @@ def test_confusion_stream(spark, scratch_dir):
     want = {r.split: (r.tp, r.fp, r.tn, r.fn) for r in confusion_counts(
         spark.createDataFrame(rows, MODEL_SCORES_SCHEMA).dropDuplicates(["score_id"]), ["run_id", "split"]).collect()}
     assert got == want
+
+
+def test_late_first_arrivals_count(spark, scratch_dir):
+    """A record that lands after much newer ones is scored and counted once, also after a restart."""
+    def day(n):
+        return T0 + dt.timedelta(days=n)
+
+    landing = scratch_dir + "/landing"
+    for rows in ([_record(1, T0, T0, "normal")], [_record(2, day(4), day(4), "normal")],
+                 [_record(3, day(0), day(1), "anomaly"), _record(1, T0, T0, "normal")]):
+        _land(spark, rows, CONN_RECORDS_SCHEMA, landing)
+        stream = S.read_landing(spark, landing, CONN_RECORDS_SCHEMA)
+        S.run_to_end(S.score_records_stream(stream, {0: 1.0}, 0.0, 0.5, scratch_dir + "/scores", scratch_dir + "/ck1"))
+        S.run_to_end(S.hourly_class_counts_stream(stream, scratch_dir + "/hours", scratch_dir + "/ck2"))
+    assert sorted(r.rec_id for r in S.read_batches(spark, scratch_dir + "/scores").collect()) == [1, 2, 3]
+    hours = {r.window_start: (r.normal, r.anomaly) for r in spark.read.parquet(scratch_dir + "/hours").collect()}
+    assert hours == {T0: (1, 1), day(4): (1, 0)}
