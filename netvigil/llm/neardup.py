@@ -8,6 +8,7 @@
    sparse regions accept short prefixes and crowded ones ask for long ones. Each document
    meets at most 2 * `neighbours` others per order: work grows with the number of
    documents, never with the square of a group's size.
+   A bit sketch of each set turns away pairs that are clearly different.
 3. Candidates are confirmed on their full shingle sets, and links joined to groups.
 4. Steps 2 and 3 run again with a wider view (`far_neighbours`), now only for pairs of
    different groups. That finds a document whose few links lead into a crowd of copies.
@@ -36,6 +37,17 @@ from netvigil.llm.words import constants, mix, word_chunks
 
 LEAST_DEPTH = 2
 _ROWS = 4096
+SKETCH_BYTES = 32
+
+
+def most_different(percent: int) -> float:
+    """The largest share of differing sketch bits at which a pair may still be alike enough.
+
+    Of two sets of similarity J, (1 - J) / 2 of the bits differ. The bound lies 4.5 standard
+    deviations higher: it turns away about three in a million pairs that are just alike enough.
+    """
+    share = (1 - percent / 100) / 2
+    return share + 4.5 * (share * (1 - share) / (8 * SKETCH_BYTES)) ** 0.5
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -56,37 +68,45 @@ def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, dtype=np.uint64)
 
 
-def minhash(shingles: np.ndarray, factors: np.ndarray) -> bytes:
+def minhash(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """One 16-bit value for each factor, of the smallest product with any shingle."""
     low = np.full(len(factors), 0xFFFFFFFF, dtype=np.uint32)
     top = (shingles >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(top), _ROWS):
         np.minimum(low, (top[i:i + _ROWS, None] * factors).min(axis=0), out=low)
-    return ((low * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(">u2").tobytes()
+    return ((low * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(">u2")
 
 
 def signatures(docs: DataFrame, size: int, trees: int, depth: int) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, minhashes): equal sets have equal set_a and set_b."""
-    factors = (constants(trees * depth, seed=4) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    """(doc_id, n_shingles, set_a, set_b, minhashes, sketch): equal sets have equal set_a and set_b.
+
+    The sketch keeps one bit each of further MinHash values.
+    """
+    ordered = trees * depth
+    factors = (constants(ordered + 8 * SKETCH_BYTES, seed=4) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
             for s in shingle_sets(list(b["text"]), size):
                 sums = s.sum(dtype=np.uint64), mix(s + np.uint64(1)).sum(dtype=np.uint64)
-                out.append((len(s), *(int(x.astype(np.int64)) for x in sums), minhash(s, factors)))
+                low = minhash(s, factors)
+                out.append((len(s), *(int(x.astype(np.int64)) for x in sums), low[:ordered].tobytes(),
+                            np.packbits((low[ordered:] & 1).astype(bool)).tobytes()))
             yield pd.concat([b[["doc_id"]].reset_index(drop=True), pd.DataFrame(
-                out, columns=["n_shingles", "set_a", "set_b", "minhashes"])], axis=1)
+                out, columns=["n_shingles", "set_a", "set_b", "minhashes", "sketch"])], axis=1)
 
     return docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, set_a long, set_b long, minhashes binary")
+        sign, "doc_id long, n_shingles long, set_a long, set_b long, minhashes binary, sketch binary")
 
 
-def candidates(signed: DataFrame, trees: int, depth: int, neighbours: int, region_docs: int) -> DataFrame:
+def candidates(signed: DataFrame, trees: int, depth: int, neighbours: int, region_docs: int,
+               percent: int) -> DataFrame:
     """Distinct pairs (a, b) of nodes of different groups that are prefix neighbours in an order."""
     width = 2 * depth
-    orders = (signed.select("node", "group", "minhashes", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-              .select("tree", F.expr(f"substring(minhashes, tree * {width} + 1, {width})").alias("prefix"), "node", "group")
+    most = most_different(percent)
+    orders = (signed.select("node", "group", "minhashes", "sketch", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+              .select("tree", F.expr(f"substring(minhashes, tree * {width} + 1, {width})").alias("prefix"), "node", "group", "sketch")
               .repartitionByRange("tree", "prefix", "node").sortWithinPartitions("tree", "prefix", "node"))
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,6 +118,7 @@ def candidates(signed: DataFrame, trees: int, depth: int, neighbours: int, regio
             keys = np.column_stack([rows["tree"].to_numpy(np.uint16),
                                     np.frombuffer(b"".join(rows["prefix"]), dtype=">u2").reshape(n, depth)])
             node, group = rows["node"].to_numpy(), rows["group"].to_numpy()
+            sketch = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint64).reshape(n, -1)
 
             def shared(gap: int) -> np.ndarray:
                 """Length of the common prefix of each row and the one `gap` rows on."""
@@ -110,7 +131,10 @@ def candidates(signed: DataFrame, trees: int, depth: int, neighbours: int, regio
                 need[np.bincount(region)[region] <= region_docs] = level
             for gap in range(1, min(neighbours, n - 1) + 1):
                 close = (shared(gap) >= need[gap:]) & (group[gap:] != group[:-gap])
-                a, c = node[gap:][close], node[:-gap][close]
+                close = np.flatnonzero(close)
+                differ = np.bitwise_count(sketch[close + gap] ^ sketch[close]).sum(axis=1)
+                close = close[differ <= most * 8 * SKETCH_BYTES]
+                a, c = node[close + gap], node[close]
                 yield pd.DataFrame({"a": np.minimum(a, c), "b": np.maximum(a, c)})
 
     return orders.mapInPandas(pair, "a long, b long").distinct()
@@ -125,7 +149,8 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
             yield pd.DataFrame({"node": b["doc_id"].to_numpy(), "shingles": [
                 s.tobytes() for s in shingle_sets(list(b["text"]), size)]})
 
-    sets = docs.select("doc_id", "text").join(involved, "doc_id").mapInPandas(to_set, "node long, shingles binary")
+    # The ids grow with the table, so they are joined by a shuffle at any size.
+    sets = docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id").mapInPandas(to_set, "node long, shingles binary")
     sets = materialise(sets, "shingle_sets")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left_set")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right_set")), "b"))
@@ -153,13 +178,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     """
     signed = materialise(signatures(docs, shingle_words, trees, depth), "signatures")
     classes = (signed.where("n_shingles > 0").groupBy("set_a", "set_b")
-               .agg(F.min("doc_id").alias("node"), F.min("minhashes").alias("minhashes")))
+               .agg(F.min("doc_id").alias("node"), F.min("minhashes").alias("minhashes"),
+                    F.min("sketch").alias("sketch")))
     classes = materialise(classes, "classes")
-    nodes = classes.where("node is not null").select("node", F.col("node").alias("group"), "minhashes")
-    pairs = materialise(candidates(nodes, trees, depth, neighbours, region_docs), "pairs")
+    nodes = classes.where("node is not null").select("node", F.col("node").alias("group"), "minhashes", "sketch")
+    pairs = materialise(candidates(nodes, trees, depth, neighbours, region_docs, percent), "pairs")
     groups = components(confirm(pairs, docs, shingle_words, percent))
-    nodes = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "minhashes")
-    pairs = materialise(candidates(nodes, trees, depth, far_neighbours, region_docs), "pairs")
+    nodes = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "minhashes", "sketch")
+    pairs = materialise(candidates(nodes, trees, depth, far_neighbours, region_docs, percent), "pairs")
     more = confirm(pairs, docs, shingle_words, percent)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     found = (classes.select("set_a", "set_b", "node").join(groups, "node", "left")
