@@ -45,40 +45,59 @@ class WordEncoder:
         self.between = self.tokenizer.token_to_id(_BETWEEN)
         self.known: dict[bytes, bytes] = {}
 
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        plain = [w for w in words if b"<|" not in w]
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of new words, a closing punctuation mark apart from the word before it."""
+        parts = {w: _body(w) for w in words}
+        bodies = {b for b in parts.values() if b not in self.known}
+        tails = {w[len(b):] for w, b in parts.items()} - {b""}
+        plain = [w for w in bodies | {t for t in tails if t not in self.known} if b"<|" not in w]
         for i in range(0, len(plain), 1000):
-            some = [w.decode() for w in plain[i:i + 1000]]
-            ids = np.array(self.tokenizer.encode(_BETWEEN.join(some), add_special_tokens=False).ids, dtype="<u4")
+            some = plain[i:i + 1000]
+            ids = self._ids(_BETWEEN.join([w.decode() for w in some]))
             ends = np.flatnonzero(ids == self.between)
-            starts = np.concatenate(([0], ends + 1))
-            for w, a, b in zip(plain[i:i + 1000], starts, np.append(ends, len(ids))):
+            for w, a, b in zip(some, np.append(0, ends + 1), np.append(ends, len(ids))):
                 self.known[w] = ids[a:b].tobytes()
-        for w in set(words) - set(plain):
-            self.known[w] = np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+        for w, body in parts.items():
+            if b"<|" in w:
+                self.known[w] = self._ids(w.decode()).tobytes()
+            elif len(body) < len(w):
+                self.known[w] = self.known[body] + self.known[w[len(body):]]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
         for text in texts:
-            words = (text or "").encode("utf-8", "replace").split()
-            new = {w for w in words if w not in self.known}
-            if new:
+            data = (text or "").encode("utf-8", "replace")
+            if b"<|" not in data:  # the tokenizer ignores case, except in special tokens
+                data = data.lower()
+            words = data.split()
+            try:
+                yield b"".join(map(self.known.__getitem__, words))
+            except KeyError:
                 if len(self.known) > CACHED_WORDS:
-                    new = set(words)
-                self._learn(list(new))
-            yield b"".join(map(self.known.__getitem__, words))
+                    self.known = {}
+                self._learn({w for w in words if w not in self.known})
+                yield b"".join(map(self.known.__getitem__, words))
+
+
+def _body(word: bytes) -> bytes:
+    """A word without the punctuation after its last letter; the tokenizer splits there anyway."""
+    body = word.rstrip(b".,;:!?#*$%&")
+    return body if body[-1:].isalpha() and b"<|" not in word else word
 
 
 class Packer:
     """Packs pieces of documents, given by number, into sequences."""
 
-    def __init__(self, tokens: int, segments: int, loss_tokens: int, first_sequence: int, pool: int = 512):
+    def __init__(self, tokens: int, segments: int, loss_tokens: int, first_sequence: int, pool: int = 256):
         self.limits = np.array([tokens, segments, loss_tokens], dtype=float)
-        self.tokens, self.segments, self.loss = tokens, segments, loss_tokens
-        self.sequence, self.pool = first_sequence, pool
-        self.waiting: list[tuple[int, int, int, int]] = []  # document, start, length, loss tokens
+        self.tokens, self.loss = tokens, loss_tokens
+        self.sequence = first_sequence
+        self.waiting: list[tuple[int, int, int, int] | None] = [None] * pool  # document, start, length, loss tokens
+        self.demand = np.full((pool, 3), np.inf)  # of each waiting piece; infinite where none waits
+        self.free = list(range(pool))
         self.done: list[tuple[int, int, int, int, int, int]] = []
 
     def add(self, doc: int, prompt: int, total: int) -> None:
@@ -87,42 +106,48 @@ class Packer:
         while start < total:
             free = max(0, prompt - start)
             length = min(self.tokens, total - start, free + self.loss)
-            self.waiting.append((doc, start, length, max(0, length - free)))
+            self._wait((doc, start, length, max(0, length - free)))
             start += length
-        while len(self.waiting) >= self.pool:
-            self._fill()
+            if not self.free:
+                self._fill()
 
     def finish(self) -> None:
-        while self.waiting:
+        while len(self.free) < len(self.waiting):
             self._fill()
 
+    def _wait(self, piece: tuple[int, int, int, int]) -> None:
+        place = self.free.pop()
+        self.waiting[place], self.demand[place] = piece, (piece[2], 1, piece[3])
+
+    def _take(self, place: int) -> tuple[int, int, int, int]:
+        piece = self.waiting[place]
+        self.waiting[place], self.demand[place] = None, np.inf
+        self.free.append(place)
+        return piece
+
     def _fill(self) -> None:
         left, chosen = self.limits.copy(), []
-        demand = np.array([(length, 1, loss) for _, _, length, loss in self.waiting], dtype=float)
-        gone = np.zeros(len(demand), dtype=bool)
-        rest = None
-        while left[0] > 0 and left[1] > 0 and not gone.all():
-            fits = ~gone & (demand <= left).all(axis=1)
+        while left[0] > 0 and left[1] > 0:
+            fits = np.flatnonzero((self.demand <= left).all(axis=1))
             if left[1] == 1:  # the last place goes to a piece that fills the sequence
-                fits &= demand[:, 0] == left[0]
-            score = (demand / self.limits) @ (left / self.limits)
-            if fits.any():
-                i = int(np.where(fits, score, -1).argmax())
-                chosen.append(self.waiting[i])
-                left -= demand[i]
-                gone[i] = True
+                fits = fits[self.demand[fits, 0] == left[0]]
+            if len(fits):
+                best = int(fits[(self.demand[fits] @ (left / self.limits ** 2)).argmax()])
+                left -= self.demand[best]
+                chosen.append(self._take(best))
                 continue
-            i = int(np.where(gone, -1, demand[:, 0]).argmax())
-            doc, start, length, loss = self.waiting[i]
-            cut = int(min(left[0], length, length - loss + left[2]))
-            if cut > 0:
-                borne = max(0, cut - (length - loss))
-                chosen.append((doc, start, cut, borne))
-                if cut < length:
-                    rest = (doc, start + cut, length - cut, loss - borne)
-            gone[i] = cut > 0
+            lengths = np.where(np.isinf(self.demand[:, 0]), -1, self.demand[:, 0])
+            longest = int(lengths.argmax())
+            if lengths[longest] > 0:
+                _, _, length, loss = self.waiting[longest]
+                cut = int(min(left[0], length, length - loss + left[2]))
+                if cut > 0:
+                    doc, start, length, loss = self._take(longest)
+                    borne = max(0, cut - (length - loss))
+                    chosen.append((doc, start, cut, borne))
+                    if cut < length:
+                        self._wait((doc, start + cut, length - cut, loss - borne))
             break
-        self.waiting = [w for w, g in zip(self.waiting, gone) if not g] + ([rest] if rest else [])
         self._close(chosen)
 
     def _close(self, pieces: list[tuple[int, int, int, int]]) -> None:
