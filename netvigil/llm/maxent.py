@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from netvigil.llm.storage import materialise
 from netvigil.llm.words import CHUNK_BYTES, constants, hash_words, mix
 
-CLASSES = 64
+CLASSES = 32
 FEATURES = 4096
 BATCH = 8192
 FREQUENT = 1_000_000  # a token is frequent from one in this many on
@@ -63,7 +63,7 @@ def features(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         before.append(np.where(place >= k, shifted, np.uint64(0)))
     a, b, c, d = constants(4, seed=7)
     mixed = mix(np.stack([before[0] * a, before[0] * a + before[1] * d, before[1] * b, before[2] * c]))
-    return (mixed % np.uint64(FEATURES)).astype(np.int64)
+    return (mixed % np.uint64(FEATURES)).astype(np.uint16)  # which numpy sorts fastest
 
 
 def class_chances(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -81,12 +81,11 @@ def update(weights: np.ndarray, squares: np.ndarray, found: np.ndarray, classes:
     """One gradient step on the log loss, with a step size for each weight."""
     error = class_chances(weights, found)
     error[np.arange(len(classes)), classes] -= 1
-    for f in found:
-        order = np.argsort(f, kind="stable")
-        rows, first = np.unique(f[order], return_index=True)
-        gradient = np.add.reduceat(error[order], first, axis=0)
-        squares[rows] += gradient ** 2
-        weights[rows] -= rate * gradient / np.sqrt(squares[rows] + 1)
+    cells, each = np.arange(CLASSES), error.ravel()
+    gradient = sum(np.bincount((f.astype(np.int64)[:, None] * CLASSES + cells).ravel(), each, weights.size) for f in found)
+    gradient = gradient.reshape(weights.shape).astype(np.float32)
+    squares += gradient ** 2
+    weights -= rate * gradient / np.sqrt(squares + 1)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
