@@ -26,15 +26,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000  # in each of two generations
 _BETWEEN = "<|startoftext|>"
 
 
 class WordEncoder:
     """Token ids of texts, for a tokenizer that never joins tokens across white space.
 
-    The ids of frequent words are remembered. New words are encoded together, kept apart
-    by a special token, which is several times faster than one by one.
+    The ids of words are remembered in two generations: when the newer one is full, it
+    becomes the older one, from which words still in use move on. New words are encoded
+    together, several times faster than one by one: words of letters apart by spaces, as
+    each ends in a token marked as a word's last; others apart by a special token.
     """
 
     def __init__(self, path: str):
@@ -43,26 +45,45 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.between = self.tokenizer.token_to_id(_BETWEEN)
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.is_last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _unknown(self, words: set[bytes]) -> set[bytes]:
+        """The words in neither generation; those in the older one move to the newer."""
+        words = {w for w in words if w not in self.known}
+        again = {w for w in words if w in self.older}
+        self.known.update((w, self.older[w]) for w in again)
+        return words - again
 
     def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of new words, a closing punctuation mark apart from the word before it."""
-        parts = {w: _body(w) for w in words}
-        bodies = {b for b in parts.values() if b not in self.known}
+        parts = {w: _body(w) for w in self._unknown(words)}
         tails = {w[len(b):] for w, b in parts.items()} - {b""}
-        plain = [w for w in bodies | {t for t in tails if t not in self.known} if b"<|" not in w]
-        for i in range(0, len(plain), 1000):
-            some = plain[i:i + 1000]
+        plain = [w for w in self._unknown(tails.union(parts.values())) if b"<|" not in w]
+        letters = [w for w in plain if w.decode().isalpha()]
+        ids = self._ids(" ".join([w.decode() for w in letters]))
+        ends = np.flatnonzero(self.is_last[ids]) + 1
+        if len(ends) == len(letters):  # else normalising has split a word
+            self._remember(letters, ids, np.append(0, ends[:-1]), ends)
+        others = [w for w in plain if w not in self.known]
+        for i in range(0, len(others), 1000):
+            some = others[i:i + 1000]
             ids = self._ids(_BETWEEN.join([w.decode() for w in some]))
             ends = np.flatnonzero(ids == self.between)
-            for w, a, b in zip(some, np.append(0, ends + 1), np.append(ends, len(ids))):
-                self.known[w] = ids[a:b].tobytes()
+            self._remember(some, ids, np.append(0, ends + 1), np.append(ends, len(ids)))
         for w, body in parts.items():
             if b"<|" in w:
                 self.known[w] = self._ids(w.decode()).tobytes()
             elif len(body) < len(w):
                 self.known[w] = self.known[body] + self.known[w[len(body):]]
 
+    def _remember(self, words: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data = ids.tobytes()
+        self.known.update((w, data[a:b]) for w, a, b in zip(words, (4 * starts).tolist(), (4 * ends).tolist()))
+
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
@@ -77,8 +98,8 @@ class WordEncoder:
                 yield b"".join(map(self.known.__getitem__, words))
             except KeyError:
                 if len(self.known) > CACHED_WORDS:
-                    self.known = {}
-                self._learn({w for w in words if w not in self.known})
+                    self.known, self.older = {}, self.known
+                self._learn(set(words))
                 yield b"".join(map(self.known.__getitem__, words))
 
 

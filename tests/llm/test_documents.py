@@ -147,3 +147,14 @@ def test_pseudonyms_keep_format_and_links(table):
 def test_number_permutation_is_one_to_one(spark):
     moved = spark.range(72).select(pseudonyms.permute_number(pseudonyms.F.col("id"), pseudonyms.F.lit(8), pseudonyms.F.lit(9), "k").alias("n"))
     assert sorted(r.n for r in moved.collect()) == list(range(72))
+
+
+def test_remembered_words_give_the_tokenizers_ids(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)  # so that words pass from one generation to the next
+    encoder = packing.WordEncoder(packing.tokenizer_path())
+    # made-up texts with letters that normalising splits or joins, marks, digits and special tokens
+    texts = ["plain words, plain words!", "\u0958\u0958 abc \u0130x", "e\u0301a \u1100\u1161 don't 's", "A<|endoftext|>b C",
+             "", None, "x1y2 (942) \u00df***", "Plain WORDS again"]
+    for text in texts + texts:
+        ids = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == ids
