@@ -15,7 +15,7 @@ from netvigil.operators import evaluation as ev
 from netvigil.operators.joins import join_small
 from netvigil.session import output_path_for
 from netvigil.sources.sinks import write_csv_folders
-from netvigil.sources.tables import read_table, table_path, unique_scores
+from netvigil.sources.tables import labelled_scores, read_table, table_path, unique_scores
 
 GROUP = ["run_id", "split"]
 
@@ -191,12 +191,12 @@ FROM s JOIN t USING (run_id)"""
 def preview_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first `n` scored rows of each run by score id.
 
-    `row_number() <= n` lets Spark insert a partial per-partition top-n before the
-    shuffle, so even the largest run sends only n rows per input partition.
+    Ids are ranked before copies are removed, so that Spark keeps only the lowest `n` ids of
+    each run in every input partition and shuffles no more than those.
     """
     w = Window.partitionBy("run_id").orderBy("score_id")
-    return (unique_scores(spark, data_dir)
-            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    return (labelled_scores(spark, data_dir)
+            .withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= n).dropDuplicates(["score_id"])
             .select("run_id", "score_id", "split", "label", "probability", "prediction"))
 
 

@@ -64,11 +64,14 @@ def all_not_null(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
+def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of model_scores with a label and a split, copies included."""
+    return read_table(spark, data_dir, "model_scores").where(F.col("label").isNotNull() & F.col("split").isNotNull())
+
+
 def unique_scores(spark: SparkSession, data_dir: str, labelled: bool = True) -> DataFrame:
     """model_scores with one row per score_id; `labelled` keeps rows with label and split."""
-    df = read_table(spark, data_dir, "model_scores")
-    if labelled:
-        df = df.where(F.col("label").isNotNull() & F.col("split").isNotNull())
+    df = labelled_scores(spark, data_dir) if labelled else read_table(spark, data_dir, "model_scores")
     return df.dropDuplicates(["score_id"])
 
 

@@ -22,7 +22,9 @@ def test_filter_and_columns_reach_the_scan(spark):
 
 def test_top_n_is_cut_before_the_shuffle(spark):
     plan = _plan(scores.preview_predictions(spark, data_dir("sf0.01")))
-    assert re.search(r"WindowGroupLimit .* Partial", plan)
+    final = plan.split("Initial Plan")[0]
+    limit = re.search(r"WindowGroupLimit .* Partial", final)
+    assert limit and final.rfind("Exchange ") < limit.start()  # nodes nearer to the scan are printed later
 
 
 def test_per_run_threshold_is_broadcast(spark):
