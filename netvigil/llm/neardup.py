@@ -6,16 +6,21 @@
    each other in an order and share a long enough prefix are candidates. A region of
    documents with a common prefix deepens while it holds more than `region_docs`, so
    sparse regions accept short prefixes and crowded ones ask for long ones. Each document
-   meets at most 2 * `neighbours` others per order: work grows with the number of
-   documents, never with the square of a group's size.
+   meets at most 2 * `neighbours` others per order: this work grows with the number of
+   documents, not with the square of a group's size.
    A bit sketch of each set turns away pairs that are clearly different.
 3. Candidates are confirmed on their full shingle sets, and links joined to groups.
 4. Steps 2 and 3 run again with a wider view (`far_neighbours`), now only for pairs of
    different groups. That finds a document whose few links lead into a crowd of copies.
+   In a region too crowded for this view, each document also meets the region's centre,
+   the one that shares most regions with others: mostly the original of edited copies.
+5. Crowded regions that still hold several groups may hide links. Their documents are
+   joined on their rarest shingles, as many as two sets that are alike enough cannot both
+   differ in. So no such pair is missed, however large the region.
 
-The range partitions of step 2 break ties by document id, so thousands of alike documents
-spread over tasks like any others. A pair at the edge of two partitions is missed in that
-one order only.
+The range partitions of step 2 break ties by a hash of the document id and the order, so
+thousands of alike documents spread over tasks like any others, and have new neighbours in
+each order. A pair at the edge of two partitions is missed in that one order only.
 
 Odd rows: a null text or one without words has an empty set and stands alone. A text with
 fewer words than a shingle is one shingle as a whole. Repeated rows of one id are one node.
@@ -38,6 +43,8 @@ from netvigil.llm.words import constants, mix, word_chunks
 LEAST_DEPTH = 2
 _ROWS = 4096
 SKETCH_BYTES = 32
+_SLOTS = 1 << 20  # for shingle counts, which only order the shingles: shared slots cost time, not links
+_SPLIT = 512      # rows of one shingle on one side of a task's join
 
 
 def most_different(percent: int) -> float:
@@ -106,8 +113,9 @@ def candidates(signed: DataFrame, trees: int, depth: int, neighbours: int, regio
     width = 2 * depth
     most = most_different(percent)
     orders = (signed.select("node", "group", "minhashes", "sketch", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-              .select("tree", F.expr(f"substring(minhashes, tree * {width} + 1, {width})").alias("prefix"), "node", "group", "sketch")
-              .repartitionByRange("tree", "prefix", "node").sortWithinPartitions("tree", "prefix", "node"))
+              .select("tree", F.expr(f"substring(minhashes, tree * {width} + 1, {width})").alias("prefix"), "node", "group", "sketch",
+                      F.xxhash64("tree", "node").alias("tie"))
+              .repartitionByRange("tree", "prefix", "tie").sortWithinPartitions("tree", "prefix", "tie"))
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
@@ -140,6 +148,80 @@ def candidates(signed: DataFrame, trees: int, depth: int, neighbours: int, regio
     return orders.mapInPandas(pair, "a long, b long").distinct()
 
 
+def crowded_regions(signed: DataFrame, trees: int, depth: int, neighbours: int) -> DataFrame:
+    """(region, node, group, n) of regions with several groups and too many nodes to all meet."""
+    start = f"substring(minhashes, tree * {2 * depth} + 1, {2 * LEAST_DEPTH})"
+    rows = (signed.select("node", "group", "minhashes", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+            .select(F.expr(f"xxhash64(tree, {start})").alias("region"), "node", "group"))
+    crowded = (rows.groupBy("region").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+               .where((F.col("n") > neighbours + 1) & (F.col("low") < F.col("high"))).select("region", "n"))
+    return rows.join(crowded, "region")
+
+
+def to_centres(crowded: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node and the centre of each of its regions, if of different groups."""
+    weights = crowded.groupBy("node").agg(F.sum("n").alias("weight"))
+    centres = (crowded.join(weights, "node").groupBy("region")
+               .agg(F.max(F.struct("weight", "node", "group")).alias("centre")))
+    return (crowded.join(centres, "region").where("group <> centre.group")
+            .select(F.expr("least(node, centre.node)").alias("a"), F.expr("greatest(node, centre.node)").alias("b")).distinct())
+
+
+def still_apart(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, group) of the crowded regions that hold several of the new groups."""
+    rows = (crowded.select("region", "node", F.col("group").alias("old")).join(groups, "node", "left")
+            .select("region", "node", F.coalesce("component", "old").alias("group")))
+    mixed = rows.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return rows.join(mixed.select("region"), "region").select("node", "group").distinct()
+
+
+def rare_pairs(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of `nodes` (node, group) of different groups that share one of their rarest shingles.
+
+    Every pair whose sets share at least `percent` of their union is among them.
+    """
+    def to_set(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"node": b["doc_id"].to_numpy(), "group": b["group"].to_numpy(), "shingles": [
+                s.tobytes() for s in shingle_sets(list(b["text"]), size)]})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            slots, n = np.unique(np.frombuffer(b"".join(b["shingles"]), np.uint64) % np.uint64(_SLOTS), return_counts=True)
+            yield pd.DataFrame({"slot": slots.astype(np.int64), "n": n})
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"slots": [b["slot"].to_numpy(np.int64).tobytes()], "counts": [b["n"].to_numpy(np.int64).tobytes()]})
+
+    sets = materialise(docs.select("doc_id", "text").join(nodes.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
+                       .mapInPandas(to_set, "node long, group long, shingles binary"), "shingle_sets")
+    counted = sets.select("shingles").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    counts = np.zeros(_SLOTS, dtype=np.int64)
+    for r in counted.mapInPandas(pack, "slots binary, counts binary").toLocalIterator():
+        counts[np.frombuffer(r["slots"], np.int64)] = np.frombuffer(r["counts"], np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for node, group, own in zip(b["node"], b["group"], b["shingles"]):
+                own = np.frombuffer(own, np.uint64)
+                often = shared.value[own % np.uint64(_SLOTS)]
+                first = np.lexsort((own, often))[:len(own) + 1 + -percent * len(own) // 100]
+                first = first[often[first] > 1]  # the others are in no second set
+                yield pd.DataFrame({"shingle": own[first].astype(np.int64), "splits": 1 + often[first] // _SPLIT,
+                                    "node": node, "group": group, "n": len(own)})
+
+    rare = materialise(sets.mapInPandas(rarest, "shingle long, splits long, node long, group long, n long"), "rare_shingles")
+    left = rare.select("shingle", F.expr("pmod(xxhash64(node), splits)").alias("split"), F.col("node").alias("a"),
+                       F.col("group").alias("group_a"), F.col("n").alias("n_a"))
+    right = rare.select("shingle", F.explode(F.expr("sequence(0L, splits - 1)")).alias("split"), F.col("node").alias("b"),
+                        F.col("group").alias("group_b"), F.col("n").alias("n_b"))
+    return (left.join(right, ["shingle", "split"])
+            .where(f"a < b and group_a <> group_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+            .select("a", "b").distinct())
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets share at least `percent` of their union."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -185,9 +267,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     pairs = materialise(candidates(nodes, trees, depth, neighbours, region_docs, percent), "pairs")
     groups = components(confirm(pairs, docs, shingle_words, percent))
     nodes = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "minhashes", "sketch")
-    pairs = materialise(candidates(nodes, trees, depth, far_neighbours, region_docs, percent), "pairs")
-    more = confirm(pairs, docs, shingle_words, percent)
+    crowded = materialise(crowded_regions(nodes, trees, depth, far_neighbours), "crowded")
+    pairs = candidates(nodes, trees, depth, far_neighbours, region_docs, percent).union(to_centres(crowded)).distinct()
+    more = confirm(materialise(pairs, "pairs"), docs, shingle_words, percent)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    apart = materialise(still_apart(crowded, groups), "apart")
+    if not apart.isEmpty():
+        pairs = materialise(rare_pairs(apart, docs, shingle_words, percent), "pairs")
+        more = confirm(pairs, docs, shingle_words, percent)
+        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     found = (classes.select("set_a", "set_b", "node").join(groups, "node", "left")
              .select("set_a", "set_b", F.coalesce("component", "node").alias("component")))
     return (signed.select("doc_id", "n_shingles", "set_a", "set_b").join(found, ["set_a", "set_b"], "left")

@@ -55,6 +55,31 @@ def test_near_duplicates_of_odd_rows(table):
     assert neardup.near_duplicates(table([], SCHEMA)).count() == 0
 
 
+def _edited_copies(n):
+    """Made-up texts: an original and copies with eight other words each, 82% like it and 68% like each other."""
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(400)]
+    rows = [(0, " ".join(words))]
+    for i in range(1, n + 1):
+        own = list(words)
+        for k in range(8):
+            own[50 * k + int(rng.integers(5, 45))] = f"new{i}x{k}"
+        rows.append((i, " ".join(own)))
+    return rows
+
+
+def test_copies_edited_independently_join_their_original(table):
+    got = neardup.near_duplicates(table(_edited_copies(400), SCHEMA)).collect()
+    assert {r.component_id for r in got} == {0}
+
+
+def test_rare_shingles_find_every_alike_pair(table):
+    docs = table(_edited_copies(60), SCHEMA)
+    nodes = docs.select("doc_id", "doc_id").toDF("node", "group")
+    pairs = neardup.rare_pairs(nodes, docs, 5, 80)
+    assert {(0, i) for i in range(1, 61)} <= {(r.a, r.b) for r in pairs.collect()}
+
+
 def test_components_of_a_long_chain(table):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (5, 5), (None, 3), (101, 100)]
     got = {r.node: r.component for r in components.components(table(links, "a long, b long")).collect()}
