@@ -7,9 +7,9 @@ that more than `line_share` of a host's documents have (and more than `line_docu
 boilerplate. A document is depleted if fewer than `least_words` words or `least_share` of
 its words remain without boilerplate.
 
-Copies count as one document for a line: documents are told apart by the smallest hash of
-their five-word windows, which near copies mostly share. So a much-copied page does not
-turn its own lines into boilerplate.
+Copies count as one document for a line: documents are told apart by a hash of the whole
+text, case and spacing aside. So a much-copied page does not turn its own lines into
+boilerplate, while different documents around one long block all count.
 
 Only hashes and counts are shuffled. Both counts aggregate before the shuffle, so a line
 on a third of all documents is no heavier than others.
@@ -20,6 +20,7 @@ own; repeated rows are judged each on their own; an empty table gives an empty r
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -38,8 +39,8 @@ _DIGITS = re.compile(r"[0-9]+")
 _STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content"]
 
 
-def window_statistics(texts: list[str | None]) -> Iterator[tuple[int, int, int]]:
-    """(words, words in repeated windows, smallest window hash) of each text."""
+def window_statistics(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+    """(words, words in repeated windows) of each text."""
     place = constants(WINDOW, seed=5)
     for _, hashes, offsets in word_chunks(texts):
         rolled = np.zeros(max(0, len(hashes) - WINDOW + 1), dtype=np.uint64)
@@ -49,7 +50,7 @@ def window_statistics(texts: list[str | None]) -> Iterator[tuple[int, int, int]]
         for start, end in zip(offsets[:-1], offsets[1:]):
             n = int(end - start)
             if n < WINDOW:
-                yield n, 0, int(hashes[start:end].min().astype(np.int64)) if n else 0
+                yield n, 0
                 continue
             own = rolled[start:end - WINDOW + 1]
             order = np.argsort(own, kind="stable")
@@ -61,7 +62,13 @@ def window_statistics(texts: list[str | None]) -> Iterator[tuple[int, int, int]]
                 np.add.at(steps, twice, 1)
                 np.add.at(steps, twice + WINDOW, -1)
                 repeated = int((np.cumsum(steps) > 0).sum())
-            yield n, repeated, int(own[order[0]].astype(np.int64))
+            yield n, repeated
+
+
+def content_hash(text: str) -> int:
+    """The same for texts that differ in case and spacing at most."""
+    plain = " ".join(text.lower().split()).encode("utf-8", "replace")
+    return int.from_bytes(hashlib.blake2b(plain, digest_size=8).digest(), "little", signed=True)
 
 
 def line_words(text: str) -> dict[int, int]:
@@ -88,11 +95,11 @@ def measure(docs: DataFrame, host: str) -> DataFrame:
         for b in batches:
             texts = [t or "" for t in b["text"]]
             rows = []
-            for text, (n, repeated, content) in zip(texts, window_statistics(texts)):
+            for text, (n, repeated) in zip(texts, window_statistics(texts)):
                 lines = [x for x in text.split("\n") if x.strip(SPACE)]
                 own = line_words(text)
                 rows.append((n, len(text) - sum(map(text.count, SPACE)), sum(map(text.count, SYMBOLS)),
-                             len(lines) - len(set(lines)), repeated, content, list(own), list(own.values())))
+                             len(lines) - len(set(lines)), repeated, content_hash(text), list(own), list(own.values())))
             yield pd.concat([b[["doc_id", host]].set_axis(["doc_id", "host"], axis=1).reset_index(drop=True),
                              pd.DataFrame(rows, columns=[*_STATS, "lines", "line_words"])], axis=1)
 

@@ -109,6 +109,17 @@ def test_boilerplate_depletes_documents(table):
     assert not got[100].kept and not got[100].base_failed and got[101].kept and got[102].base_failed
 
 
+def test_documents_around_one_block_count_each(table):
+    block = " ".join(f"b{'x' * k}" for k in range(85))
+    # made-up texts: 40 documents that are mostly one block, 360 others, and 40 copies of one page
+    rows = [(i, "h", block + "\n" + " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{'y' * k}" for k in range(15))) for i in range(40)]
+    rows += [(i, "h", " ".join(f"{'z' * (i % 20 + 1)}{'v' * (i // 20)}{'u' * k}" for k in range(30))) for i in range(100, 460)]
+    rows += [(i, "h", " ".join(f"c{'w' * k}" for k in range(30)) + " " * (i % 3)) for i in range(500, 540)]
+    got = {r.doc_id: r for r in quality_rules.judge(table(rows, "doc_id long, source string, text string")).collect()}
+    assert not any(got[i].kept for i in range(40))
+    assert all(r.kept for i, r in got.items() if i >= 100)
+
+
 def test_mix_meets_targets(spark, table):
     got = mixing.mixed_documents(spark, data_dir("odd")).collect()
     assert all(r.taken <= 2 * r.size for r in got)
