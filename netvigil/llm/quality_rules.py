@@ -4,7 +4,7 @@ Within a text: too few words, or too many words in repeated five-word windows.
 
 Across documents: lines are normalised (case, digits and spacing aside) and hashed; a line
 that more than `line_share` of a host's documents have (and more than `line_documents`) is
-boilerplate. A document is depleted if fewer than `least_words` words or `least_share` of
+boilerplate, and so is one on more than `line_limit` documents, however large the host. A document is depleted if fewer than `least_words` words or `least_share` of
 its words remain without boilerplate.
 
 Copies count as one document for a line: documents are told apart by a hash of the whole
@@ -109,8 +109,8 @@ def measure(docs: DataFrame, host: str) -> DataFrame:
 
 
 def judge(docs: DataFrame, host: str = "source", min_words: int = 10, repeat_percent: int = 20,
-          line_share: float = 0.05, line_documents: int = 10, least_words: int = 5,
-          least_share: float = 0.2) -> DataFrame:
+          line_share: float = 0.05, line_documents: int = 10, line_limit: int = 1000,
+          least_words: int = 5, least_share: float = 0.2) -> DataFrame:
     """Statistics and verdicts of each document (doc_id, text and `host`).
 
     Adds boilerplate_words, the words on boilerplate lines, to the statistics; base_failed
@@ -123,7 +123,7 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = 10, repeat_per
     often = (lines.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
              .where(F.col("n") > line_documents)
              .join(hosts.withColumnRenamed("host", "_host"), F.col("host").eqNullSafe(F.col("_host")))
-             .where(F.col("n") > line_share * F.col("documents")).select(F.col("host").alias("_host"), F.col("line").alias("_line")))
+             .where((F.col("n") > line_share * F.col("documents")) | (F.col("n") > line_limit)).select(F.col("host").alias("_host"), F.col("line").alias("_line")))
     removed = (lines.join(often, (F.col("line") == F.col("_line")) & F.col("host").eqNullSafe(F.col("_host")))
                .groupBy("row").agg(F.sum("words").alias("boilerplate_words")))
     left = F.col("n_words") - F.col("boilerplate_words")

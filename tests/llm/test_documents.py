@@ -120,6 +120,21 @@ def test_documents_around_one_block_count_each(table):
     assert all(r.kept for i, r in got.items() if i >= 100)
 
 
+def test_lines_of_a_large_host_have_an_absolute_limit(table):
+    block = " ".join(f"b{'x' * k}" for k in range(40))
+
+    def text(i):
+        own = " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}{'y' * k}" for k in range(10))
+        return f"{block}\n{own[:7]}" if i < 1100 else own
+
+    # a third of all rows are of one host, and 4.4% of those are mostly one block
+    rows = table([(i, text(i)) for i in range(1100)], SCHEMA).selectExpr("doc_id", "'big' source", "text")
+    rest = rows.sparkSession.range(1100, 75000).selectExpr(
+        "id doc_id", "if(id < 25000, 'big', concat('s', id % 50)) source", "concat_ws(' ', transform(sequence(1, 12), k -> md5(concat(id, '-', k)))) text")
+    got = quality_rules.judge(rows.union(rest)).where("doc_id < 1100")
+    assert got.where("kept").count() == 0 and got.where("boilerplate_words = 40").count() == 1100
+
+
 def test_mix_meets_targets(spark, table):
     got = mixing.mixed_documents(spark, data_dir("odd")).collect()
     assert all(r.taken <= 2 * r.size for r in got)
