@@ -36,7 +36,11 @@ _LETTER = np.array([chr(i).isalpha() for i in range(65536)])
 def ngrams(text: str | None) -> Iterator[np.ndarray]:
     """Hashes of the character n-grams of a text, in chunks; all but letters count as a space."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-    letter = _LETTER[np.minimum(codes, 65535)] | (codes > 65535)
+    letter = _LETTER[np.minimum(codes, 65535)]
+    high = codes > 65535
+    if high.any():
+        distinct, at = np.unique(codes[high], return_inverse=True)
+        letter[high] = np.array([chr(c).isalpha() for c in distinct])[at]
     if not letter.any():
         return
     codes = np.where(letter, codes, 32).astype(np.uint64)

@@ -43,6 +43,11 @@ def test_languages_on_held_out_documents(spark):
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.97
 
 
+def test_only_letters_beyond_the_basic_plane_count():
+    assert not list(langid.ngrams("\U0001F600 \U0001F680\U0001F600"))
+    assert list(langid.ngrams("\U00010330\U00010331"))  # Gothic letters
+
+
 def test_language_of_odd_rows(spark, table):
     learned = langid.fit(table([(1, "the cat sat", "en"), (2, "le chat dort", "fr"), (3, "x", None)], SCHEMA + ", lang string"))
     got = [r.lang_pred for r in langid.identify(table(ODD, SCHEMA), learned).collect()]
