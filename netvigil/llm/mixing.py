@@ -136,12 +136,16 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_whole(docs: DataFrame) -> DataFrame:
-    """The mix in whole documents: one row each time that the mix takes a document's middle word."""
+    """The mix in whole documents: one row each time that the mix takes a document's middle word.
+
+    Rows come in the order of the schedule, so that any run of them has the sources close to their shares.
+    """
     sizes = materialise(sized(docs).select("doc_id", "source", "size"), "sizes")
     shares = materialise(targets(repeating_weights(sizes)), "targets")
     middle = F.floor(F.col("size") / 2)
-    times = (mix(sizes, shares).where((F.col("start") <= middle) & (middle < F.col("start") + F.col("length")))
-             .groupBy(F.col("doc_id").alias("_doc"), "row").agg(F.count("*").alias("_times"))
-             .groupBy("_doc").agg(F.max("_times").alias("_times")))
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("_doc")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select(*docs.columns))
+    taken = (mix(sizes, shares).where((F.col("start") <= middle) & (middle < F.col("start") + F.col("length")))
+             .groupBy(F.col("doc_id").alias("_doc"), "row").agg(F.sort_array(F.collect_list(F.struct("slot", "lap", "row"))).alias("_places"))
+             .groupBy("_doc").agg(F.max(F.struct(F.size("_places").alias("n"), "_places")).alias("_most")))
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc")))
+            .withColumn("_place", F.explode("_most._places"))
+            .repartitionByRange("_place").sortWithinPartitions("_place").select(*docs.columns))

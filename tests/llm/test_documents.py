@@ -146,6 +146,12 @@ def test_mix_meets_targets(spark, table):
     assert mixing.mix_whole(docs.limit(0)).count() == 0
 
 
+def test_whole_documents_come_interleaved_by_source(table):
+    docs = table([(i, "w " * 2000, "abc"[i // 60]) for i in range(180)], SCHEMA + ", source string")
+    got = [r.source for r in mixing.mix_whole(docs).collect()]
+    assert len(got) > 250 and all(set(got[i:i + 40]) == set("abc") for i in range(len(got) - 40))
+
+
 def test_search_matches_full_products(table):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-3, 4, (400, 8))
