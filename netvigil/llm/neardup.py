@@ -62,7 +62,7 @@ def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
     place = constants(size, seed=3)
     for _, hashes, offsets in word_chunks(texts, lower=True):
         rolled = np.zeros(max(0, len(hashes) - size + 1), dtype=np.uint64)
-        for k in range(size):
+        for k in range(size if len(rolled) else 0):
             rolled += hashes[k:len(hashes) - size + 1 + k] * place[k]
         rolled = mix(rolled)
         for start, end in zip(offsets[:-1], offsets[1:]):

@@ -44,7 +44,7 @@ def window_statistics(texts: list[str | None]) -> Iterator[tuple[int, int]]:
     place = constants(WINDOW, seed=5)
     for _, hashes, offsets in word_chunks(texts):
         rolled = np.zeros(max(0, len(hashes) - WINDOW + 1), dtype=np.uint64)
-        for k in range(WINDOW):
+        for k in range(WINDOW if len(rolled) else 0):
             rolled += hashes[k:len(hashes) - WINDOW + 1 + k] * place[k]
         rolled = mix(rolled)
         for start, end in zip(offsets[:-1], offsets[1:]):
