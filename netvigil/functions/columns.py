@@ -65,6 +65,12 @@ def unit_hash_sql(salt: str, seed: int, key_sql: str) -> str:
     )
 
 
+def week_start(ts: Column) -> Column:
+    """The Monday of a timestamp's week in UTC, whatever the session's time zone."""
+    day = F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int")  # day 0 was a Thursday
+    return F.date_add(F.lit("1970-01-01").cast("date"), day - F.pmod(day + F.lit(3), F.lit(7)))
+
+
 def sigmoid(margin: Column) -> Column:
     """Logistic function 1 / (1 + e^-margin)."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

@@ -18,10 +18,10 @@ The result is exact whatever the bucketing; bucketing only balances the work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netvigil.operators.joins import join_small
+from netvigil.operators.bands import with_bands
 
 DEFAULT_BUCKETS = 1 << 16
 
@@ -179,21 +179,48 @@ def area_under_roc(scored: DataFrame, group_cols: list[str], score: str = "proba
                       .alias("auc"))
 
 
+def auc_intervals(scored: DataFrame, group_cols: list[str], score: str = "probability",
+                  label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """AUC per group with its standard error and 95% interval: auc, std_error, low and high.
+
+    The AUC is the mean, over the positives, of the share of negatives that score lower. Its
+    variance follows from the sample variances of these shares and of the positives' shares
+    above each negative (DeLong). Both come from the running counts of the exact curve, as the
+    shares on the wrong side, whose squares don't cancel when nearly all pairs are right.
+    auc is null when a class is missing, the others when a class has fewer than two rows.
+    """
+    cum = cumulative_counts(score_points(scored, group_cols, score, label), group_cols, score, buckets)
+    above = (F.col("fp") - F.col("neg") / 2.0) / F.col("N")  # negatives above a positive
+    below = (F.col("P") - F.col("tp") + F.col("pos") / 2.0) / F.col("P")  # positives below a negative
+    both = (F.col("P") > 0) & (F.col("N") > 0)
+    sums = cum.groupBy(*group_cols).agg(
+        F.first("P").alias("P"), F.first("N").alias("N"),
+        *[F.sum(F.when(both, F.col(n) * x ** k)).alias(f"_{n}{k}") for n, x in (("pos", above), ("neg", below)) for k in (1, 2)])
+
+    def variance(n: str, rows: str) -> Column:
+        """Sample variance of the shares, over their number."""
+        m = F.col(rows)
+        return F.greatest(F.col(f"_{n}2") - F.col(f"_{n}1") ** 2 / m, F.lit(0.0)) / (m - 1) / m
+
+    auc = F.lit(1.0) - F.when(both, F.col("_pos1") / F.col("P"))
+    error = F.when((F.col("P") > 1) & (F.col("N") > 1), F.sqrt(variance("pos", "P") + variance("neg", "N")))
+    half = 1.96 * F.col("std_error")
+    # greatest and least skip nulls, so a missing error has to be kept apart
+    return (sums.select(*group_cols, auc.alias("auc"), error.alias("std_error"))
+            .select("*", F.when(half.isNotNull(), F.greatest(F.col("auc") - half, F.lit(0.0))).alias("low"),
+                    F.when(half.isNotNull(), F.least(F.col("auc") + half, F.lit(1.0))).alias("high")))
+
+
 def binned_area_under_roc(scored: DataFrame, group_cols: list[str], score: str = "probability",
                           label: str = "label", bins: int = 1000) -> DataFrame:
-    """Approximate AUC per group from at most `bins` equal-width score bins.
+    """Approximate AUC per group from at most `bins` score bins of about equally many rows.
 
-    One pass aggregates rows into bins spanning each group's own score range; the
-    curve over at most `bins` points per group is then cheap. Scores within a bin
-    count as tied. Null when a class is missing.
+    The curve over at most `bins` points per group is cheap, and the error small however
+    close together the scores lie. Scores within a bin count as tied. Null when a class is
+    missing.
     """
-    rng = scored.groupBy(*group_cols).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    b = F.when(F.col("_hi") > F.col("_lo"),
-               F.least(F.floor((F.col(score) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * bins),
-                       F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
     is_pos = F.col(label) == F.lit(1.0)
-    binned = (join_small(scored, rng, group_cols).withColumn("_bin", b)
-              .groupBy(*group_cols, "_bin")
+    binned = (with_bands(scored, group_cols, score, bins, "_bin").groupBy(*group_cols, "_bin")
               .agg(F.count_if(is_pos).alias("pos"), F.count_if(~is_pos).alias("neg")))
     higher = Window.partitionBy(*group_cols).orderBy(F.col("_bin").desc()).rowsBetween(
         Window.unboundedPreceding, -1)

@@ -9,7 +9,6 @@ split when a key is skewed.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +18,12 @@ BROADCAST_ROW_LIMIT = 200_000
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join `big` with `small`, broadcasting `small` only when it has at most `max_rows`."""
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
+    """Join `big` with `small`, broadcasting `small` only when it has at most `max_rows`.
+
+    A small table is computed once and its rows kept in the plan, so nothing stays cached.
+    """
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return big.join(small, on, how)
+    side = small.sparkSession.createDataFrame(rows, small.schema, verifySchema=False)
+    return big.join(F.broadcast(side), on, how)

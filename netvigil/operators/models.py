@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
                                        LogisticRegression, LogisticRegressionModel)
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netvigil.functions.columns import linear_margin, sigmoid
@@ -88,6 +89,44 @@ def tree_rules(model: DecisionTreeClassificationModel) -> list[tuple[int, str]]:
     return out
 
 
+_TEST = re.compile(r"(If|Else) \(feature (\d+) (<=|>) (\S+)\)")
+
+
+@dataclass
+class Leaf:
+    """A leaf of a tree: the bounds (above, up_to) of each feature tested on the way, and its class."""
+
+    bounds: dict[int, tuple[float | None, float | None]]
+    prediction: float
+
+
+def tree_tests(model: DecisionTreeClassificationModel) -> list[int]:
+    """The feature of every test in the tree, in the order of its rules."""
+    found = (_TEST.search(rule) for _, rule in tree_rules(model))
+    return [int(m[2]) for m in found if m and m[1] == "If"]
+
+
+def tree_leaves(model: DecisionTreeClassificationModel) -> list[Leaf]:
+    """The leaves in the order of the tree's rules, which is also that of the model's leaf numbers."""
+    leaves, way = [], []
+    for _, rule in tree_rules(model):
+        del way[len(rule) - len(rule.lstrip(" ")):]
+        if m := _TEST.search(rule):
+            way.append((int(m[2]), m[3], float(m[4])))
+            continue
+        bounds = {}
+        for feature in sorted({f for f, _, _ in way}):
+            bounds[feature] = (max((v for f, sign, v in way if f == feature and sign == ">"), default=None),
+                               min((v for f, sign, v in way if f == feature and sign == "<="), default=None))
+        leaves.append(Leaf(bounds, float(rule.rpartition(":")[2])))
+    return leaves
+
+
+def anomaly_share(probability: str = "probability") -> Column:
+    """The share of label 1.0 among the training rows of the leaf that a row reaches."""
+    return F.coalesce(F.get(vector_to_array(F.col(probability)), 1), F.lit(0.0))
+
+
 def train_logistic(train: DataFrame, features: str = "features", label: str = "label",
                    max_iter: int = LOGISTIC_MAX_ITER, reg_param: float = LOGISTIC_REG_PARAM,
                    elastic_net: float = LOGISTIC_ELASTIC_NET, fit_intercept: bool = True,

@@ -151,4 +151,24 @@ INGEST_CONNECTION_LINES_SQL = f"""WITH {_LINES_CTE}
 SELECT line_id, file_name, line_no, {_TYPED_COLS}, f[42] AS _c41
 FROM r WHERE reason IS NULL"""
 
+
+def distinct_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each distinct observation of the good lines once, as a written training table.
+
+    Lines are one observation when their 41 numbers are equal, however they are written and
+    whatever their class. So a re-sent line can't fall into both train and test, and an
+    observation that was labelled both ways shows as a conflict: its label is null.
+    """
+    out = output_dir or output_path_for(spark, table_path(data_dir, "conn_lines"), "observations")
+    L.distinct_observations(L.good_lines(_lines(spark, data_dir))).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+DISTINCT_OBSERVATIONS_SQL = f"""WITH {_LINES_CTE},
+t AS (SELECT line_id, {_TYPED_COLS.replace(" AS _c", " + 0.0 AS _c")}, f[42] = 'normal' AS normal FROM r WHERE reason IS NULL)
+SELECT min(line_id) AS line_id, {", ".join(FEATURE_COLUMNS)}, count(*) AS lines, count(*) FILTER (WHERE normal) AS normal,
+       count(*) FILTER (WHERE NOT normal) AS anomaly,
+       CASE WHEN bool_and(normal) THEN 0.0 WHEN NOT bool_or(normal) THEN 1.0 END::DOUBLE AS label
+FROM t GROUP BY {", ".join(FEATURE_COLUMNS)}"""
+
 TYPED_COLUMNS = ["line_id", "file_name", "line_no", *FEATURE_COLUMNS, "_c41"]

@@ -13,6 +13,7 @@ from netvigil.functions.columns import (CLASS_COLUMN, FEATURE_COLUMNS, NORMAL_CL
                                         sigmoid, unit_hash_sql)
 from netvigil.operators import prepare as P
 from netvigil.operators import selection as S
+from netvigil.operators.drift import weekly_drift
 from netvigil.sources.tables import feature_catalog, read_table, table_path, unique_records, usable_records
 
 DEFAULT_SEED = 1
@@ -282,3 +283,32 @@ SELECT sensor_id, count(*) AS records, count(*) FILTER (WHERE delay > 3600) AS l
        (count(*) FILTER (WHERE delay > 3600)) * 100.0 / count(*) AS late_pct,
        max(delay) / 3600.0 AS max_delay_hours
 FROM d GROUP BY sensor_id"""
+
+
+def feature_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in a week lies from all earlier traffic: is it time to retrain?"""
+    moved = weekly_drift(unique_records(spark, data_dir))
+    names = feature_catalog(spark, data_dir).select("position", "feature_name")
+    return (moved.join(F.broadcast(names), "position", "left")
+            .select("week", "position", "feature_name", "n", "earlier", "distance"))
+
+
+FEATURE_DRIFT_BY_WEEK_SQL = """WITH r AS (
+  SELECT DISTINCT ON (rec_id) *, date_trunc('week', capture_ts)::DATE AS week FROM conn_records
+),
+v AS (
+""" + " UNION ALL ".join(f"SELECT week, {i} AS position, _c{i} AS value FROM r" for i in range(41)) + """
+),
+w AS (SELECT DISTINCT week FROM r),
+c AS (
+  SELECT w.week, position, value, count(*) FILTER (WHERE v.week = w.week AND value IS NOT NULL AND NOT isnan(value)) AS now,
+         count(*) FILTER (WHERE v.week < w.week AND value IS NOT NULL AND NOT isnan(value)) AS before
+  FROM v JOIN w ON v.week <= w.week GROUP BY w.week, position, value
+),
+s AS (
+  SELECT week, position, sum(now) OVER u / nullif(sum(now) OVER a, 0) - sum(before) OVER u / nullif(sum(before) OVER a, 0) AS gap,
+         sum(now) OVER a AS n, sum(before) OVER a AS earlier
+  FROM c WINDOW u AS (PARTITION BY week, position ORDER BY value NULLS LAST), a AS (PARTITION BY week, position)
+)
+SELECT week, position::INTEGER AS position, feature_name, max(n)::BIGINT AS n, max(earlier)::BIGINT AS earlier, max(abs(gap)) AS distance
+FROM s LEFT JOIN feature_catalog USING (position) GROUP BY week, position, feature_name"""

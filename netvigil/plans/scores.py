@@ -158,6 +158,24 @@ SELECT run_id, split,
 FROM cum GROUP BY run_id, split"""
 
 
+def auc_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of each run and split with its standard error and 95% interval: is one run really better?"""
+    return ev.auc_intervals(unique_scores(spark, data_dir), GROUP)
+
+
+AUC_CONFIDENCE_INTERVALS_SQL = f"""WITH {_CUM_CTE},
+t AS (SELECT run_id, split, pos, neg, P, N, (N - fp + neg / 2.0) / nullif(N, 0) AS a, (tp - pos / 2.0) / nullif(P, 0) AS b FROM cum),
+m AS (SELECT run_id, split, max(P) AS P, max(N) AS N, sum(pos * a) / nullif(max(P), 0) AS auc FROM t GROUP BY run_id, split),
+v AS (SELECT run_id, split, m.auc,
+             CASE WHEN m.P > 1 AND m.N > 1 THEN sqrt(sum(pos * (a - auc) ** 2) / (m.P - 1) / m.P
+                                                     + sum(neg * (b - auc) ** 2) / (m.N - 1) / m.N) END AS std_error
+      FROM t JOIN m USING (run_id, split) GROUP BY run_id, split, m.auc, m.P, m.N)
+SELECT run_id, split, auc, std_error,
+       CASE WHEN std_error IS NOT NULL THEN greatest(auc - 1.96 * std_error, 0.0) END AS low,
+       CASE WHEN std_error IS NOT NULL THEN least(auc + 1.96 * std_error, 1.0) END AS high
+FROM v"""
+
+
 def binned_area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate AUC per run and split from a curve of at most 1,000 score bins."""
     return ev.binned_area_under_roc(unique_scores(spark, data_dir), GROUP, bins=1000)

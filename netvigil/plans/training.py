@@ -9,8 +9,8 @@ training rows only.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from netvigil.operators import models as M
 from netvigil.operators import prepare as P
 from netvigil.operators import selection as S
 from netvigil.operators import tuning as T
-from netvigil.session import input_signature, output_path_for
+from netvigil.session import output_path_for
 from netvigil.sources.sinks import write_csv_folders
 from netvigil.sources.tables import feature_catalog, table_path, unique_records, usable_records
 
@@ -81,7 +81,7 @@ class LogisticFit:
     model: object
     linear: M.LinearModel
     positions: list[int]
-    data: DataFrame  # rec_id, split, label, the chosen feature columns
+    data: DataFrame  # rec_id, split, label, all feature columns (written)
 
 
 def labelled_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -90,7 +90,7 @@ def labelled_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, seed: int = SEED, k: int = 30, **params) -> LogisticFit:
-    data = labelled_split(spark, data_dir, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    data = M.write_sized(labelled_split(spark, data_dir, seed))
     train = data.where(F.col("split") == P.TRAIN)
     positions = S.chosen_positions(S.chi_square_scores(train, FEATURE_COLUMNS, "label"), k)
     cols = [FEATURE_COLUMNS[p] for p in positions]
@@ -104,7 +104,6 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = fit_logistic(spark, data_dir)
     rows = [(FEATURE_COLUMNS[p], slot, float(w)) for slot, (p, w) in enumerate(zip(fit.positions, fit.linear.weights))]
     rows.append(("intercept", None, fit.linear.intercept))
-    fit.data.unpersist()
     coef = spark.createDataFrame(rows, "term string, slot int, weight double")
     cat = F.broadcast(feature_catalog(spark, data_dir).select(F.col("column_name").alias("term"), "feature_name"))
     return coef.join(cat, "term", "left").select("term", "slot", "feature_name", "weight")
@@ -114,7 +113,6 @@ def logistic_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regularised training loss after each optimiser iteration (iteration 0 is the start)."""
     fit = fit_logistic(spark, data_dir)
     hist = list(fit.model.summary.objectiveHistory)
-    fit.data.unpersist()
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(hist)], "iteration int, loss double")
 
 
@@ -148,10 +146,37 @@ def training_summary_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of the fitted model on its own training rows, from the binned training summary."""
     fit = fit_logistic(spark, data_dir)
     auc = float(fit.model.summary.areaUnderROC)
-    fit.data.unpersist()
     return spark.createDataFrame([(auc,)], "auc double")
 
 
+def feature_count_curve(spark: SparkSession, data_dir: str, seed: int = SEED, parallelism: int = 2) -> DataFrame:
+    """The logistic model on the best 1, 2, ... 41 features: do a few do as well as all?
+
+    One row per number of features k: the feature that joins, how many weights aren't 0, and the
+    exact AUC on train and test. All models train on one written table, of which each fit reads
+    its own columns, and score it together in one pass.
+    """
+    data = M.write_sized(labelled_split(spark, data_dir, seed))
+    train = data.where(F.col("split") == P.TRAIN)
+    ranked = S.rank_features(S.chi_square_scores(train, FEATURE_COLUMNS, "label")).orderBy("rank").collect()
+    order = [r.position for r in ranked]
+
+    def fit(k: int) -> tuple[int, tuple[list[float], float]]:
+        chosen = sorted(order[:k])
+        model = M.train_logistic(M.vectors(train, [FEATURE_COLUMNS[p] for p in chosen], keep=["label"], write=False))
+        weights = dict(zip(chosen, model.coefficients.toArray().tolist()))
+        return k, ([weights.get(p, 0.0) for p in range(len(FEATURE_COLUMNS))], float(model.intercept))
+
+    with ThreadPool(parallelism) as pool:
+        fitted = dict(pool.imap_unordered(fit, range(1, len(order) + 1)))
+    scored = T.score_candidates(M.vectors(data, FEATURE_COLUMNS, keep=["split", "label"], write=False), "features", "label", fitted, ["split"])
+    auc = {(r.candidate, r.split): r.auc for r in
+           ev.area_under_roc(scored, ["candidate", "split"], score="score", score_range=None).collect()}
+    rows = [(k, FEATURE_COLUMNS[order[k - 1]], sum(x != 0.0 for x in fitted[k][0]), auc.get((k, P.TRAIN)), auc.get((k, P.TEST)))
+            for k in sorted(fitted)]
+    return spark.createDataFrame(rows, "k int, added string, nonzero int, train_auc double, test_auc double")
+
+
 # ---------------------------------------------------------------- tuning
 
 
@@ -161,7 +186,7 @@ class CvResult:
     metrics: list  # (candidate index, fold, auc)
     means: list  # (candidate, mean auc)
     best: object
-    data: DataFrame  # rec_id, split, label, fold, features (selected), persisted
+    data: DataFrame  # rec_id, split, label, all feature columns (written)
     columns: list[str]
 
 
@@ -169,19 +194,10 @@ def _cv_estimator():
     return M.logistic_estimator(features="features", label="label")
 
 
-# Finished searches of this process, keyed by input and settings, so the queries that
-# read one search (means, per-fold values, winner, refit) do not repeat its 162 fits.
-_CV_RUNS: dict[tuple, tuple] = {}
-
-
 def run_cv(spark: SparkSession, data_dir: str, seed: int = SEED, k: int = 30, folds: int = 3,
            parallelism: int = 2, grid: dict | None = None, select_in_folds: bool = False) -> CvResult:
-    key = (input_signature(spark, table_path(data_dir, "conn_records")), seed, k, folds,
-           repr(grid or T.GRID), select_in_folds)
-    base = labelled_split(spark, data_dir, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    if key in _CV_RUNS:
-        cands, metrics, means, best, cols = _CV_RUNS[key]
-        return CvResult(cands, metrics, means, best, base, cols)
+    """One search. The queries below can share it; each makes its own otherwise."""
+    base = M.write_sized(labelled_split(spark, data_dir, seed))
     train = P.keyed_folds(base.where(F.col("split") == P.TRAIN), seed, folds)
     cands = T.candidates(grid or T.GRID)
     if not select_in_folds:
@@ -198,10 +214,8 @@ def run_cv(spark: SparkSession, data_dir: str, seed: int = SEED, k: int = 30, fo
         metrics = T.fold_metrics(train, _cv_estimator, cands, "fold", folds, "label", parallelism, prepare)
         positions = S.chosen_positions(S.chi_square_scores(train, FEATURE_COLUMNS, "label"), k)
         cols = [FEATURE_COLUMNS[p] for p in positions]
-        data = None
     means = T.mean_metrics(metrics, cands)
     best = T.best_candidate(means)
-    _CV_RUNS[key] = (cands, metrics, means, best, cols)
     return CvResult(cands, metrics, means, best, base, cols)
 
 
@@ -213,17 +227,15 @@ def _settings(c) -> tuple:
     return (float(s["elasticNetParam"]), bool(s["fitIntercept"]), int(s["maxIter"]), float(s["regParam"]))
 
 
-def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_logistic(spark: SparkSession, data_dir: str, search: CvResult | None = None) -> DataFrame:
     """Mean 3-fold validation AUC of each of the 54 logistic candidates (selection fitted once)."""
-    res = run_cv(spark, data_dir)
-    res.data.unpersist()
+    res = search or run_cv(spark, data_dir)
     return spark.createDataFrame([(*_settings(c), v) for c, v in res.means], _CV_SCHEMA + ", mean_auc double")
 
 
-def cv_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_fold_metrics(spark: SparkSession, data_dir: str, search: CvResult | None = None) -> DataFrame:
     """Validation AUC of every candidate on every fold (162 rows)."""
-    res = run_cv(spark, data_dir)
-    res.data.unpersist()
+    res = search or run_cv(spark, data_dir)
     by_index = {c.index: c for c in res.grid}
     rows = [(*_settings(by_index[i]), f, a) for i, f, a in res.metrics]
     return spark.createDataFrame(rows, _CV_SCHEMA + ", fold int, auc double")
@@ -235,10 +247,9 @@ def _param_text(name: str, v) -> str:
     return str(v)
 
 
-def best_cv_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_cv_params(spark: SparkSession, data_dir: str, search: CvResult | None = None) -> DataFrame:
     """The four settings of the candidate with the highest mean validation AUC."""
-    res = run_cv(spark, data_dir)
-    res.data.unpersist()
+    res = search or run_cv(spark, data_dir)
     s = res.best.settings
     names = [("elasticNet", "elasticNetParam"), ("fitIntercept", "fitIntercept"), ("maxIter", "maxIter"),
              ("regParam", "regParam")]
@@ -251,7 +262,6 @@ def refit_and_score(res: CvResult) -> DataFrame:
     s = res.best.settings
     model = M.train_logistic(data.where(F.col("split") == P.TRAIN), max_iter=s["maxIter"], reg_param=s["regParam"],
                              elastic_net=s["elasticNetParam"], fit_intercept=s["fitIntercept"])
-    data.unpersist()
     scored = M.LinearModel.of(model, res.columns).score(res.data, ["split", "label"])
     counts = scored.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
     auc = ev.area_under_roc(scored, ["split"])
@@ -260,14 +270,13 @@ def refit_and_score(res: CvResult) -> DataFrame:
             .select("split", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "auc"))
 
 
-def evaluate_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_tuned_model(spark: SparkSession, data_dir: str, search: CvResult | None = None) -> DataFrame:
     """AUC on train and test of the winning candidate refitted on all training rows."""
-    return refit_and_score(run_cv(spark, data_dir))
+    return refit_and_score(search or run_cv(spark, data_dir))
 
 
 def cross_validate_with_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation with the chi-square selection refitted inside every fold."""
     res = run_cv(spark, data_dir, select_in_folds=True)
     refit_and_score(res).collect()
-    res.data.unpersist()
     return spark.createDataFrame([(*_settings(c), v) for c, v in res.means], _CV_SCHEMA + ", mean_auc double")

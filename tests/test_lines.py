@@ -90,3 +90,17 @@ def test_csv_sinks(spark, scratch_dir):
     write_csv_append(df, scratch_dir + "/a", single_file=True)
     write_csv_append(df, scratch_dir + "/a", single_file=True)
     assert spark.read.option("header", True).csv(scratch_dir + "/a").count() == 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_observations(spark, scratch_dir, folder):
+    d = data_dir(folder)
+    got = q.distinct_observations(spark, d, scratch_dir)
+    assert_same(got, d, q.DISTINCT_OBSERVATIONS_SQL)
+    assert spark.read.parquet(scratch_dir).count() == got.count()
+
+
+def test_observations_are_told_apart_by_their_numbers(spark):
+    texts = [GOOD + ",normal", GOOD.replace("1", "1.0E+00", 1) + ",normal", "0" + GOOD[1:] + ",anomaly", "-0" + GOOD[1:] + ",normal", "2" + GOOD[1:] + ",Normal"]
+    got = {r.line_id: (r._c0, r.lines, r.normal, r.anomaly, r.label) for r in L.distinct_observations(L.good_lines(_lines(spark, texts))).collect()}
+    assert got == {0: (1.0, 2, 2, 0, 0.0), 2: (0.0, 2, 1, 1, None), 4: (2.0, 1, 0, 1, 1.0)}

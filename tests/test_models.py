@@ -132,19 +132,19 @@ def test_grid_search_invariants(spark):
     valid = M.LinearModel.of(model, res.columns).score(train.where(F.col("fold") == 0), ["label"])
     by_hand = ev.area_under_roc(valid.withColumn("g", F.lit(1)), ["g"], score="margin", score_range=None).first().auc
     assert by_hand == pytest.approx([a for i, f, a in res.metrics if i == 0 and f == 0][0], abs=1e-6)
-    res.data.unpersist()
 
 
 def test_full_grid_queries(spark):
     d = data_dir("sf0.01")
-    cv = q.cross_validate_logistic(spark, d).collect()
+    search = q.run_cv(spark, d)
+    cv = q.cross_validate_logistic(spark, d, search).collect()
     assert len(cv) == 54 and all(0 <= r.mean_auc <= 1 for r in cv)
-    folds = q.cv_fold_metrics(spark, d).collect()
+    folds = q.cv_fold_metrics(spark, d, search).collect()
     assert len(folds) == 162
-    best = {r.param: r.value for r in q.best_cv_params(spark, d).collect()}
+    best = {r.param: r.value for r in q.best_cv_params(spark, d, search).collect()}
     top = max(cv, key=lambda r: r.mean_auc)
     assert best["maxIter"] == str(top.max_iter) and float(best["regParam"]) == top.reg_param
-    tuned = {r.split: r for r in q.evaluate_tuned_model(spark, d).collect()}
+    tuned = {r.split: r for r in q.evaluate_tuned_model(spark, d, search).collect()}
     assert set(tuned) == {"train", "test"} and all(0 <= r.auc <= 1 for r in tuned.values())
 
 
@@ -164,3 +164,24 @@ def test_tree_importance(spark):
     used = {int(m.group(1)) for m in (re.match(r"\s*If \(feature (\d+)", r.rule)
                                       for r in q.decision_tree_rules(spark, d).collect()) if m}
     assert {p for p, v in imp.items() if v > 0} <= used
+
+
+def test_feature_count_curve(spark):
+    d = data_dir("sf0.001")
+    curve = sorted(q.feature_count_curve(spark, d).collect())
+    assert [r.k for r in curve] == list(range(1, 42)) and len({r.added for r in curve}) == 41
+    for r in curve:
+        assert r.nonzero <= r.k and (r.nonzero or r.train_auc == r.test_auc == 0.5)
+    fit = q.fit_logistic(spark, d)
+    assert {r.added for r in curve[:30]} == set(fit.linear.columns)
+    assert curve[29].nonzero == sum(w != 0 for w in fit.linear.weights)
+    auc = {r.split: r.auc for r in ev.area_under_roc(fit.linear.score(fit.data, ["split", "label"]), ["split"]).collect()}
+    assert (curve[29].train_auc, curve[29].test_auc) == pytest.approx((auc["train"], auc["test"]), abs=1e-6)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()  # no table stays cached
+
+
+def test_scoring_leaves_nothing_cached(spark, scratch_dir):
+    spark.catalog.clearCache()
+    q.predict_logistic(spark, data_dir("odd"), scratch_dir + "/pred").count()
+    q.evaluate_tuned_model(spark, data_dir("odd"), q.run_cv(spark, data_dir("odd"), grid=SMALL_GRID)).count()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -18,6 +18,7 @@ CASES = [
     (q.f_measure_by_threshold, q.F_MEASURE_BY_THRESHOLD_SQL),
     (q.best_f1_threshold, q.BEST_F1_THRESHOLD_SQL),
     (q.area_under_roc, q.AREA_UNDER_ROC_SQL),
+    (q.auc_confidence_intervals, q.AUC_CONFIDENCE_INTERVALS_SQL),
     (q.rethreshold_predictions, q.RETHRESHOLD_PREDICTIONS_SQL),
     (q.preview_predictions, q.PREVIEW_PREDICTIONS_SQL),
     (q.compare_model_runs, q.COMPARE_MODEL_RUNS_SQL),
@@ -93,3 +94,25 @@ def test_degenerate_groups(spark):
     assert all(r.fpr is None for r in roc)
     acc = ev.accuracy_error(df.withColumn("prediction", F.lit(1.0)), ["g"]).collect()
     assert all(abs(r.accuracy + r.error - 1) < 1e-12 for r in acc)
+
+
+def test_auc_interval_of_the_tie_case(spark):
+    got = ev.auc_intervals(_tie_case(spark), ["g"], buckets=4).first()
+    assert got.auc == pytest.approx(5 / 6) and got.std_error == pytest.approx((1 / 27) ** 0.5)
+    assert got.low == pytest.approx(5 / 6 - 1.96 / 27 ** 0.5) and got.high == 1.0
+    # a strictly increasing change of the scores changes nothing
+    moved = _tie_case(spark).withColumn("probability", F.pow("probability", F.lit(5)))
+    assert tuple(ev.auc_intervals(moved, ["g"]).first()) == pytest.approx(tuple(got), abs=1e-12)
+
+
+def test_auc_intervals_of_small_classes(spark):
+    rows = [("one", 0.9, 1.0), ("one", 0.1, 0.0), ("one", 0.2, 0.0), ("none", 0.5, 0.0), ("apart", 0.9, 1.0), ("apart", 0.8, 1.0),
+            ("apart", 0.2, 0.0), ("apart", 0.1, 0.0)]
+    got = {r.g: tuple(r)[1:] for r in ev.auc_intervals(spark.createDataFrame(rows, "g string, probability double, label double"), ["g"]).collect()}
+    assert got == {"one": (1.0, None, None, None), "none": (None,) * 4, "apart": (1.0, 0.0, 1.0, 1.0)}
+
+
+def test_binned_auc_of_scores_close_together(spark):
+    # made-up scores that all lie within a thousandth of each other, but for one
+    df = spark.range(20_000).selectExpr("'g' g", "if(id = 19999, 1.0D, 0.1D + id * 1e-8D) probability", "if(id >= 10000, 1.0D, 0.0D) label")
+    assert ev.binned_area_under_roc(df, ["g"]).first().auc == pytest.approx(1.0, abs=0.002)
