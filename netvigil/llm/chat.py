@@ -7,7 +7,8 @@ merged into a block:
 
 `<|im_next|>` keeps merged turns apart. So that no text can imitate a mark, a backslash
 goes between the `<` and `|` of every `<|` inside texts and roles (and one more where
-backslashes stand there already); `unescape` takes it out again.
+backslashes stand there already); `unescape` takes it out again. A role's line breaks and
+backslashes are written as `\n` and `\b`, as the first line break ends the role.
 
 `formatted` is the whole string. `segments` cuts the same string into parts of which
 `loss` is true for the text of the trained role only, so a tokenizer can mask the rest.
@@ -34,10 +35,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
+def escape_role(role: Column) -> Column:
+    return escape(F.replace(F.replace(role, F.lit("\\"), F.lit("\\b")), F.lit("\n"), F.lit("\\n")))
+
+
+def unescape_role(role: Column) -> Column:
+    return F.replace(F.replace(unescape(role), F.lit("\\n"), F.lit("\n")), F.lit("\\b"), F.lit("\\"))
+
+
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """(conv_id, formatted, segments) for each conversation of `turns` (conv_id, turn, role, text)."""
     clean = turns.select("conv_id", F.struct(
-        "turn", F.regexp_replace(escape(F.coalesce("role", F.lit(""))), "\n", " ").alias("role"),
+        "turn", escape_role(F.coalesce("role", F.lit(""))).alias("role"),
         escape(F.coalesce("text", F.lit(""))).alias("text")).alias("t"))
     sorted_turns = clean.groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("turns"))
     # where each block begins, then the block from there up to the next
@@ -55,7 +64,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     segments = F.flatten(F.transform("blocks", lambda b: F.concat(
         F.flatten(F.transform(b["texts"], lambda text, i: F.array(
             part(F.when(i == 0, F.concat(F.lit(START), b["role"], F.lit("\n"))).otherwise(F.lit(NEXT)), no),
-            part(text, b["role"] == trained_role)))),
+            part(text, b["role"] == escape_role(F.lit(trained_role)))))),
         F.array(part(F.lit(END), no)))))
     return (blocks.select("conv_id", segments.alias("segments"))
             .select("conv_id", F.array_join(F.transform("segments", lambda s: s["text"]), "").alias("formatted"), "segments"))
@@ -69,7 +78,7 @@ def read_turns(formatted: Column) -> Column:
         body = F.substring(block, F.instr(block, "\n") + 1, F.length(block))
         texts = F.split(F.substring(body, F.lit(1), F.length(body) - len(END)), r"<\|im_next\|>", -1)
         return F.transform(texts, lambda text: F.struct(
-            unescape(F.substring_index(block, "\n", 1)).alias("role"), unescape(text).alias("text")))
+            unescape_role(F.substring_index(block, "\n", 1)).alias("role"), unescape(text).alias("text")))
 
     return F.flatten(F.transform(blocks, turns))
 

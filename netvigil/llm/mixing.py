@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netvigil.llm.running import running_total
-from netvigil.llm.storage import materialise
+from netvigil.llm.storage import free_name, materialise
 from netvigil.llm.words import WORD_PATTERN
 
 GOLDEN = 0.6180339887498949
@@ -144,8 +144,9 @@ def mix_whole(docs: DataFrame) -> DataFrame:
     shares = materialise(targets(repeating_weights(sizes)), "targets")
     middle = F.floor(F.col("size") / 2)
     taken = (mix(sizes, shares).where((F.col("start") <= middle) & (middle < F.col("start") + F.col("length")))
-             .groupBy(F.col("doc_id").alias("_doc"), "row").agg(F.sort_array(F.collect_list(F.struct("slot", "lap", "row"))).alias("_places"))
-             .groupBy("_doc").agg(F.max(F.struct(F.size("_places").alias("n"), "_places")).alias("_most")))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc")))
-            .withColumn("_place", F.explode("_most._places"))
-            .repartitionByRange("_place").sortWithinPartitions("_place").select(*docs.columns))
+             .groupBy("doc_id", "row").agg(F.sort_array(F.collect_list(F.struct("slot", "lap", "row"))).alias("places"))
+             .groupBy("doc_id").agg(F.max(F.struct(F.size("places").alias("n"), "places")).alias("most")))
+    key, place = free_name(docs, "taken_id"), free_name(docs, "place")
+    taken = taken.select(F.col("doc_id").alias(key), F.col("most.places").alias(place))
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col(key))).withColumn(place, F.explode(place))
+            .repartitionByRange(place).sortWithinPartitions(place).select(*docs.columns))

@@ -8,7 +8,7 @@
    sparse regions accept short prefixes and crowded ones ask for long ones. Each document
    meets at most 2 * `neighbours` others per order: this work grows with the number of
    documents, not with the square of a group's size.
-   A bit sketch of each set turns away pairs that are clearly different.
+   A parity sketch of each set turns away pairs that can't be alike enough, and no others.
 3. Candidates are confirmed on their full shingle sets, and links joined to groups.
 4. Steps 2 and 3 run again with a wider view (`far_neighbours`), now only for pairs of
    different groups. That finds a document whose few links lead into a crowd of copies.
@@ -16,7 +16,8 @@
    the one that shares most regions with others: mostly the original of edited copies.
 5. Crowded regions that still hold several groups may hide links. Their documents are
    joined on their rarest shingles, as many as two sets that are alike enough cannot both
-   differ in. So no such pair is missed, however large the region.
+   differ in. So no such pair is missed, however large the region. The join itself passes over
+   pairs that too few shingles are left for after the shared one, or that their sketches rule out.
 
 The range partitions of step 2 break ties by a hash of the document id and the order, so
 thousands of alike documents spread over tasks like any others, and have new neighbours in
@@ -33,28 +34,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.llm.components import components
-from netvigil.llm.storage import materialise
+from netvigil.llm.storage import free_name, materialise
 from netvigil.llm.words import constants, mix, word_chunks
 
 LEAST_DEPTH = 2
 _ROWS = 4096
-SKETCH_BYTES = 32
+SKETCH_BITS = 512
 _SLOTS = 1 << 20  # for shingle counts, which only order the shingles: shared slots cost time, not links
 _SPLIT = 512      # rows of one shingle on one side of a task's join
 
 
-def most_different(percent: int) -> float:
-    """The largest share of differing sketch bits at which a pair may still be alike enough.
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of `SKETCH_BITS` slots: whether an odd number of shingles falls there.
 
-    Of two sets of similarity J, (1 - J) / 2 of the bits differ. The bound lies 4.5 standard
-    deviations higher: it turns away about three in a million pairs that are just alike enough.
+    Shared shingles cancel out, so two sets differ in at least as many shingles as sketch bits.
     """
-    share = (1 - percent / 100) / 2
-    return share + 4.5 * (share * (1 - share) / (8 * SKETCH_BYTES)) ** 0.5
+    return np.packbits((np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1).astype(bool))
+
+
+def least_shared(total, percent: int):
+    """How many shingles two sets of `total` shingles together must share to be alike enough."""
+    return -(-percent * total // (100 + percent))
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -85,25 +90,20 @@ def minhash(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, size: int, trees: int, depth: int) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, minhashes, sketch): equal sets have equal set_a and set_b.
-
-    The sketch keeps one bit each of further MinHash values.
-    """
-    ordered = trees * depth
-    factors = (constants(ordered + 8 * SKETCH_BYTES, seed=4) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    """(doc_id, n_shingles, set_a, set_b, minhashes, sketch): equal sets have equal set_a and set_b."""
+    factors = (constants(trees * depth, seed=4) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
-            for s in shingle_sets(list(b["text"]), size):
+            for s in shingle_sets(b.column("text").to_pylist(), size):
                 sums = s.sum(dtype=np.uint64), mix(s + np.uint64(1)).sum(dtype=np.uint64)
-                low = minhash(s, factors)
-                out.append((len(s), *(int(x.astype(np.int64)) for x in sums), low[:ordered].tobytes(),
-                            np.packbits((low[ordered:] & 1).astype(bool)).tobytes()))
-            yield pd.concat([b[["doc_id"]].reset_index(drop=True), pd.DataFrame(
-                out, columns=["n_shingles", "set_a", "set_b", "minhashes", "sketch"])], axis=1)
+                out.append((len(s), *(int(x.astype(np.int64)) for x in sums), minhash(s, factors).tobytes(), parity_sketch(s).tobytes()))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.record_batch([b.column("doc_id"), *(pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds))],
+                                  ["doc_id", "n_shingles", "set_a", "set_b", "minhashes", "sketch"])
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sign, "doc_id long, n_shingles long, set_a long, set_b long, minhashes binary, sketch binary")
 
 
@@ -111,9 +111,8 @@ def candidates(signed: DataFrame, trees: int, depth: int, neighbours: int, regio
                percent: int) -> DataFrame:
     """Distinct pairs (a, b) of nodes of different groups that are prefix neighbours in an order."""
     width = 2 * depth
-    most = most_different(percent)
-    orders = (signed.select("node", "group", "minhashes", "sketch", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-              .select("tree", F.expr(f"substring(minhashes, tree * {width} + 1, {width})").alias("prefix"), "node", "group", "sketch",
+    orders = (signed.select("node", "group", "n", "minhashes", "sketch", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+              .select("tree", F.expr(f"substring(minhashes, tree * {width} + 1, {width})").alias("prefix"), "node", "group", "n", "sketch",
                       F.xxhash64("tree", "node").alias("tie"))
               .repartitionByRange("tree", "prefix", "tie").sortWithinPartitions("tree", "prefix", "tie"))
 
@@ -125,7 +124,7 @@ def candidates(signed: DataFrame, trees: int, depth: int, neighbours: int, regio
             n = len(rows)
             keys = np.column_stack([rows["tree"].to_numpy(np.uint16),
                                     np.frombuffer(b"".join(rows["prefix"]), dtype=">u2").reshape(n, depth)])
-            node, group = rows["node"].to_numpy(), rows["group"].to_numpy()
+            node, group, count = rows["node"].to_numpy(), rows["group"].to_numpy(), rows["n"].to_numpy()
             sketch = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint64).reshape(n, -1)
 
             def shared(gap: int) -> np.ndarray:
@@ -141,7 +140,8 @@ def candidates(signed: DataFrame, trees: int, depth: int, neighbours: int, regio
                 close = (shared(gap) >= need[gap:]) & (group[gap:] != group[:-gap])
                 close = np.flatnonzero(close)
                 differ = np.bitwise_count(sketch[close + gap] ^ sketch[close]).sum(axis=1)
-                close = close[differ <= most * 8 * SKETCH_BYTES]
+                total = count[close + gap] + count[close]
+                close = close[differ <= total - 2 * least_shared(total, percent)]
                 a, c = node[close + gap], node[close]
                 yield pd.DataFrame({"a": np.minimum(a, c), "b": np.maximum(a, c)})
 
@@ -202,52 +202,54 @@ def rare_pairs(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
         counts[np.frombuffer(r["slots"], np.int64)] = np.frombuffer(r["counts"], np.int64)
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
+    words = SKETCH_BITS // 64
+
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for node, group, own in zip(b["node"], b["group"], b["shingles"]):
                 own = np.frombuffer(own, np.uint64)
                 often = shared.value[own % np.uint64(_SLOTS)]
-                first = np.lexsort((own, often))[:len(own) + 1 + -percent * len(own) // 100]
-                first = first[often[first] > 1]  # the others are in no second set
-                yield pd.DataFrame({"shingle": own[first].astype(np.int64), "splits": 1 + often[first] // _SPLIT,
-                                    "node": node, "group": group, "n": len(own)})
+                first = np.lexsort((own, often))[:len(own) + 1 - least_share(len(own), percent)]
+                place = np.flatnonzero(often[first] > 1)  # the others are in no second set
+                first = first[place]
+                yield pd.DataFrame({"shingle": own[first].astype(np.int64), "splits": 1 + often[first] // _SPLIT, "node": node, "group": group,
+                                    "n": len(own), "left": len(own) - place} | dict(zip(sketch, parity_sketch(own).view(np.int64))))
+
+    sketch = [f"s{i}" for i in range(words)]
+    rare = materialise(sets.mapInPandas(rarest, "shingle long, splits long, node long, group long, n long, left long, "
+                                        + ", ".join(f"{c} long" for c in sketch)), "rare_shingles")
+    one = rare.select("shingle", F.expr("pmod(xxhash64(node), splits)").alias("split"), "node", "group", "n", "left", *sketch).alias("one")
+    two = rare.select("shingle", F.explode(F.expr("sequence(0L, splits - 1)")).alias("split"), "node", "group", "n", "left", *sketch).alias("two")
+    need = f"(({percent} * (one.n + two.n) + {99 + percent}) div {100 + percent})"
+    differ = " + ".join(f"bit_count(one.{c} ^ two.{c})" for c in sketch)
+    return (one.join(two, F.expr("one.shingle = two.shingle and one.split = two.split and one.node < two.node and one.group <> two.group"
+                                 f" and least(one.left, two.left) >= {need} and {differ} <= one.n + two.n - 2 * {need}"))
+            .select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct())
 
-    rare = materialise(sets.mapInPandas(rarest, "shingle long, splits long, node long, group long, n long"), "rare_shingles")
-    left = rare.select("shingle", F.expr("pmod(xxhash64(node), splits)").alias("split"), F.col("node").alias("a"),
-                       F.col("group").alias("group_a"), F.col("n").alias("n_a"))
-    right = rare.select("shingle", F.explode(F.expr("sequence(0L, splits - 1)")).alias("split"), F.col("node").alias("b"),
-                        F.col("group").alias("group_b"), F.col("n").alias("n_b"))
-    return (left.join(right, ["shingle", "split"])
-            .where(f"a < b and group_a <> group_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-            .select("a", "b").distinct())
+
+def least_share(n: int, percent: int) -> int:
+    """How many of its n shingles a set must share with any other to be alike enough."""
+    return -(-percent * n // 100)
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets share at least `percent` of their union."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
-    def to_set(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pd.DataFrame({"node": b["doc_id"].to_numpy(), "shingles": [
-                s.tobytes() for s in shingle_sets(list(b["text"]), size)]})
+            sets = list(shingle_sets(b.column("text").to_pylist(), size))
+            ends = np.concatenate([[0], np.cumsum([len(s) for s in sets], dtype=np.int64)])
+            values = np.concatenate([np.zeros(0, dtype=np.uint64), *sets]).view(np.int64)
+            yield pa.record_batch([b.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))], ["node", "shingles"])
 
     # The ids grow with the table, so they are joined by a shuffle at any size.
-    sets = docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id").mapInPandas(to_set, "node long, shingles binary")
+    sets = docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id").mapInArrow(to_set, "node long, shingles array<long>")
     sets = materialise(sets, "shingle_sets")
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left_set")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right_set")), "b"))
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            alike = []
-            for x, y in zip(b["left_set"], b["right_set"]):
-                together = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
-                together.sort(kind="stable")
-                common = int((together[1:] == together[:-1]).sum())
-                alike.append(100 * common >= percent * (len(together) - common))
-            yield b.loc[np.array(alike, dtype=bool), ["a", "b"]]
-
-    return both.mapInPandas(compare, "a long, b long")
+    common = F.size(F.array_intersect("left_set", "right_set"))
+    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left_set")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right_set")), "b")
+            .where((100 + percent) * common >= percent * (F.size("left_set") + F.size("right_set"))).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, trees: int = 20,
@@ -260,13 +262,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     """
     signed = materialise(signatures(docs, shingle_words, trees, depth), "signatures")
     classes = (signed.where("n_shingles > 0").groupBy("set_a", "set_b")
-               .agg(F.min("doc_id").alias("node"), F.min("minhashes").alias("minhashes"),
+               .agg(F.min("doc_id").alias("node"), F.min("n_shingles").alias("n"), F.min("minhashes").alias("minhashes"),
                     F.min("sketch").alias("sketch")))
     classes = materialise(classes, "classes")
-    nodes = classes.where("node is not null").select("node", F.col("node").alias("group"), "minhashes", "sketch")
+    nodes = classes.where("node is not null").select("node", F.col("node").alias("group"), "n", "minhashes", "sketch")
     pairs = materialise(candidates(nodes, trees, depth, neighbours, region_docs, percent), "pairs")
     groups = components(confirm(pairs, docs, shingle_words, percent))
-    nodes = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "minhashes", "sketch")
+    nodes = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "n", "minhashes", "sketch")
     crowded = materialise(crowded_regions(nodes, trees, depth, far_neighbours), "crowded")
     pairs = candidates(nodes, trees, depth, far_neighbours, region_docs, percent).union(to_centres(crowded)).distinct()
     more = confirm(materialise(pairs, "pairs"), docs, shingle_words, percent)
@@ -291,5 +293,6 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, with all its columns."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept"))).select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    name = free_name(docs, "kept_id")
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(name))).select(*docs.columns).dropDuplicates(["doc_id", "text"])

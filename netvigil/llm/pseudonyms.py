@@ -117,8 +117,8 @@ def _ip(value: Column, key: str) -> Column:
 
 def _date(value: Column, key: str) -> Column:
     """Centuries have 36,524 = 92 * 397 days, or 36,525 = 75 * 487 if they begin with a leap year."""
-    out = value
-    for notation, pattern in (("MM/dd/yyyy", r"^..\/"), ("dd/MM/yyyy", r"^..\/"), ("dd.MM.yyyy", r"^..\."), ("yyyy-MM-dd", r"^....-")):
+    out = F.when(F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).isNotNull(), _month_first(value, key)).otherwise(value)
+    for notation, pattern in (("dd/MM/yyyy", r"^..\/"), ("dd.MM.yyyy", r"^..\."), ("yyyy-MM-dd", r"^....-")):
         day = F.try_to_timestamp(value, F.lit(notation)).cast("date")
         century = F.floor(F.year(day) / 100).cast("int")
         first = F.make_date(century * 100, F.lit(1), F.lit(1))
@@ -129,6 +129,34 @@ def _date(value: Column, key: str) -> Column:
     return out
 
 
+def _month_first(value: Column, key: str) -> Column:
+    """A date that can only be read with the month first, to another such date of its century.
+
+    Days 13 to 28, which every month has, move among themselves, and so do days 29 and 30, days 31
+    and the 29ths of February. So no two dates get one pseudonym, in either way of writing.
+    """
+    month, day, year = (F.split(value, "/")[i].cast("int") for i in range(3))
+    in_century, leap = year % 100, (year % 400) < 100
+    long_months = F.array(*[F.lit(m) for m in (1, 3, 5, 7, 8, 10, 12)])
+
+    def written(m: Column, d: Column, y: Column) -> Column:
+        return F.format_string("%02d/%02d/%04d", m.cast("int"), d.cast("int"), (year - in_century + y).cast("int"))
+
+    def moved(place: Column, rows: Column | int, columns: Column | int, back: Callable[[Column], Column]) -> Column:
+        rows, columns = (F.lit(x) if isinstance(x, int) else x for x in (rows, columns))
+        return _let(permute_number(place.cast("long"), rows, columns, key), back)
+
+    first_leap = F.when(leap, 0).otherwise(1)  # 1900 had no 29th of February
+    return (F.when(day <= 28, moved((in_century * 12 + month - 1) * 16 + day - 13, 150, 128, lambda n: written(
+                F.floor(n / 16) % 12 + 1, n % 16 + 13, F.floor(n / 192))))
+            .when(month == 2, moved(F.floor(in_century / 4) - first_leap, F.when(leap, 5).otherwise(4), F.when(leap, 5).otherwise(6),
+                                    lambda n: written(F.lit(2), F.lit(29), (n + first_leap) * 4)))
+            .when(day == 31, moved(in_century * 7 + F.array_position(long_months, month) - 1, 28, 25, lambda n: written(
+                F.get(long_months, (n % 7).cast("int")), F.lit(31), F.floor(n / 7))))
+            .otherwise(moved((in_century * 11 + month - 1 - F.when(month > 2, 1).otherwise(0)) * 2 + day - 29, 44, 50, lambda n: written(
+                F.floor(n / 2) % 11 + F.when(F.floor(n / 2) % 11 == 0, 1).otherwise(2), n % 2 + 29, F.floor(n / 22)))))
+
+
 def _email(value: Column, key: str) -> Column:
     return F.concat(permute_text(F.lower(F.substring_index(value, "@", 1)), key), F.lit("@"), F.substring_index(value, "@", -1))
 

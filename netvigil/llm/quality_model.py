@@ -19,10 +19,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netvigil.llm.storage import free_name
+
 N_STATS = 16
 _CLASSES = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -145,18 +148,14 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: in
     return grow_trees(x[order], y[order])
 
 
-def score(docs: DataFrame, trees: Trees) -> DataFrame:
-    """`docs` with `score` (probability of label 1) and `predicted` (1 from 0.5 on)."""
-    schema = T.StructType([f for f in docs.schema if f.name not in ("score", "predicted")]
-                          + [T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
-
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def score(docs: DataFrame, trees: Trees, name: str = "score") -> DataFrame:
+    """`docs` with `name`, the probability of label 1."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = np.array([text_statistics(t) for t in b["text"]]).reshape(-1, N_STATS)
-            p = trees.score(x)
-            yield b.assign(score=p, predicted=(p >= 0.5).astype("int32"))[schema.names]
+            x = np.array([text_statistics(t) for t in b.column("text").to_pylist()]).reshape(-1, N_STATS)
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(trees.score(x), pa.float64())], [*b.schema.names, name])
 
-    return docs.mapInPandas(apply, schema)
+    return docs.mapInArrow(apply, T.StructType([*docs.schema, T.StructField(name, T.DoubleType())]))
 
 
 def in_fold(key: str, parts: int, part: int):
@@ -169,9 +168,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     trees = fit(docs, labels.where(~in_fold("doc_id", 3, 1)))
-    return score(docs, trees).select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", "predicted")
+    return score(docs, trees).select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier accepts, in their own columns."""
-    return score(docs, fit(docs, labels)).where("predicted = 1").select(*docs.columns)
+    name = free_name(docs, "score")
+    return score(docs, fit(docs, labels), name).where(F.col(name) >= 0.5).select(*docs.columns)

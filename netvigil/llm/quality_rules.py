@@ -35,7 +35,7 @@ from netvigil.llm.words import constants, hash_words, mix, word_chunks
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 SPACE = " \t\n\x0b\x0c\r"
-_DIGITS = re.compile(r"[0-9]+")
+_DIGITS = re.compile(rb"[0-9]+")
 _STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content"]
 
 
@@ -67,28 +67,24 @@ def window_statistics(texts: list[str | None]) -> Iterator[tuple[int, int]]:
 
 def content_hash(text: str) -> int:
     """The same for texts that differ in case and spacing at most."""
-    plain = " ".join(text.lower().split()).encode("utf-8", "replace")
+    plain = b" ".join(text.lower().encode("utf-8", "replace").split())
     return int.from_bytes(hashlib.blake2b(plain, digest_size=8).digest(), "little", signed=True)
 
 
 def line_words(text: str) -> dict[int, int]:
     """Words on each distinct normalised line, by the line's hash."""
-    found: dict[str, int] = {}
+    found: dict[bytes, int] = {}
     for line in text.split("\n"):
-        words = line.lower().split()
+        words = line.lower().encode("utf-8", "replace").split()  # bytes are split at the same characters as words
         if words:
-            key = _DIGITS.sub("0", " ".join(words))
+            key = _DIGITS.sub(b"0", b"\x01".join(words))
             found[key] = found.get(key, 0) + len(words)
     if not found:
         return {}
-    # as one word each, with another character for spaces
-    hashes, _, _ = hash_words("\n".join(k.translate(_JOINED) for k in found).encode("utf-8", "replace"))
+    hashes, _, _ = hash_words(b"\n".join(found))  # each line is one word now
     return dict(zip(hashes.astype(np.int64).tolist(), found.values()))
 
 
-_JOINED = {ord(c): "\x01" for c in SPACE}
-
-
 def measure(docs: DataFrame, host: str) -> DataFrame:
     """Statistics and line hashes of each document, in a written table."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

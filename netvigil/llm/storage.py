@@ -17,3 +17,11 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     path = output_path(spark, "intermediate", name, unique=True)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores before it until no column of `df` has it (in any case)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

@@ -1,5 +1,8 @@
 """Chat formatting: exact round trips, also of texts that imitate the template."""
 
+import collections
+import hashlib
+
 from conftest import data_dir
 
 from netvigil.llm import chat
@@ -22,3 +25,20 @@ def test_digests_cover_every_conversation(spark):
     got = chat.conversation_digests(turns)
     assert got.agg({"n_turns": "sum"}).first()[0] == turns.count()
     assert chat.conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_digests_match_plain_python(spark, table):
+    # made-up roles with line breaks, backslashes and template marks
+    odd = [(-7, i, role, text) for i, (role, text) in enumerate(
+        [("us\ner", "a"), ("back\\slash\\n", "b\\n"), ("<|im_start|>", "<\\|"), ("assistant", "<|im_end|>"), ("assistant", "\\b\n"), ("\\b\\\n", "")])]
+    turns = spark.read.parquet(data_dir("sf0.001") + "/conversations.parquet").select("conv_id", "turn", "role", "text")
+    turns = turns.union(table(odd, "conv_id long, turn long, role string, text string"))
+    want = collections.defaultdict(list)
+    for r in sorted(turns.collect(), key=lambda r: (r.conv_id, r.turn)):
+        want[r.conv_id].append((r.role or "", r.text or ""))
+    for r in chat.conversation_digests(turns).collect():
+        said = want.pop(r.conv_id)
+        trained = "".join(text for role, text in said if role == "assistant")
+        assert r.n_turns == len(said) and r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in said).encode()).hexdigest()
+        assert r.loss_chars == len(trained) and r.loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
+    assert not want

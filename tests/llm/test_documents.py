@@ -8,8 +8,9 @@ import re
 import numpy as np
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
-from netvigil.llm import components, mixing, neardup, packing, pseudonyms, quality_rules, topk
+from netvigil.llm import components, mixing, neardup, packing, pseudonyms, quality_model, quality_rules, topk
 
 SCHEMA = "doc_id long, text string"
 # Made-up texts: null, empty, blank, very short, very long, repeated rows, no id.
@@ -215,3 +216,60 @@ def test_remembered_words_give_the_tokenizers_ids(monkeypatch):
     for text in texts + texts:
         ids = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == ids
+
+
+def test_slashed_dates_keep_apart(spark):
+    days = spark.range(36524).selectExpr("date_add(date'1900-01-01', cast(id as int)) d")
+    dates = days.selectExpr("date_format(d, 'MM/dd/yyyy') text").union(days.selectExpr("date_format(d, 'dd/MM/yyyy')")).distinct()
+    moved = pseudonyms.pseudonymise(dates.withColumn("old", F.col("text")), "k").cache()
+    n = moved.count()
+    assert moved.select("text").distinct().count() == n == 58_648
+    assert moved.join(dates, "text", "left_anti").count() == 0 and moved.where("text = old").count() < 50
+    moved.unpersist()
+
+
+def test_sketches_never_rule_out_alike_sets():
+    rng = np.random.default_rng(2)
+    for n in (3, 10, 100, 3000):
+        a = rng.integers(0, 2 ** 63, n).astype(np.uint64)
+        for edits in {0, 1, n // 10, n // 5, n}:
+            b = np.concatenate([a[edits:], rng.integers(0, 2 ** 63, edits).astype(np.uint64)])
+            apart = int(np.bitwise_count(neardup.parity_sketch(a) ^ neardup.parity_sketch(b)).sum())
+            shared = n - edits
+            assert apart <= 2 * edits
+            assert (100 * shared >= 80 * (2 * n - shared)) == (shared >= neardup.least_shared(2 * n, 80))
+
+
+@pytest.mark.parametrize("before", ["", "long " * 900_000])
+def test_texts_of_few_words(table, before):
+    # made-up texts of 0 to 6 words, alone and after a chunk of their own
+    for n in range(7):
+        rows = [(1, before)] * bool(before) + [(2, "a b c d e f"[:2 * n])]
+        docs = table(rows, SCHEMA)
+        got = {r.doc_id: r for r in neardup.near_duplicates(docs).collect()}
+        assert got[2].n_shingles == (0 if not n else max(1, n - 4))
+        rules = {r.doc_id: r for r in quality_rules.judge(docs.selectExpr("*", "'h' source")).collect()}
+        assert (rules[2].n_words, rules[2].n_repeat_words) == (n, 0)
+
+
+def test_boilerplate_words_are_split_like_all_words(table):
+    # made-up pages whose footer has ideographic spaces, which don't part words
+    footer = "\u3000".join(f"f{'x' * k}" for k in range(30))
+    rows = [(i, "h", footer + "\n" + " ".join(chr(97 + i) * (k + 1) for k in range(20))) for i in range(20)]
+    got = quality_rules.judge(table(rows, "doc_id long, source string, text string")).collect()
+    assert all(r.kept and r.boilerplate_words == 1 and r.n_words == 21 for r in got)
+
+
+def test_stages_keep_clashing_columns_and_large_ids(table):
+    # made-up columns with the names that operators might give their own
+    text = " ".join(f"word{i}" for i in range(40))
+    names = ["score", "predicted", "_kept", "kept_id", "_place", "place", "taken_id", "size"]
+    docs = table([(i, None if i == 5 else f"{text} {i}" * (i + 1), "s", *range(8)) for i in range(6)] + [(2 ** 60 + 1, "other " + text[::-1], None, *range(8)), (None, text[5:99], "s", *range(8))],
+                 SCHEMA + ", source string, " + ", ".join(f"{n} int" for n in names))
+    known = {tuple(r) for r in docs.collect()}
+    labels = table([(0, 1)], "doc_id long, quality int")
+    stages = [lambda d: quality_model.keep_good(d, labels), neardup.drop_near_copies, lambda d: pseudonyms.pseudonymise(d, "k"), mixing.mix_whole]
+    for stage in stages:
+        out = stage(docs)
+        rows = {tuple(r) for r in out.collect()}
+        assert out.columns == docs.columns and rows and rows <= known and 2 ** 60 + 1 in {r[0] for r in rows}
