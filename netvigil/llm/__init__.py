@@ -13,6 +13,9 @@ query over a folder of tables:
     langid            language by n-gram Bloom filters with language bitmasks
     maxent            hashed maximum-entropy language model and unigram baseline
     quality_model     gradient-boosted trees over document statistics
+    prefix_trie       the tree of conversation beginnings, in flat arrays by slot
+    url_filter        URLs against an allow and block list, by Bloom filter and exact join
+    resampling        documents drawn to resemble a target, by hashed word features
 
 Helpers: `words` (vectorised word hashing), `running` (running totals without hot
 tasks), `components` (connected components) and `storage` (intermediate tables).
