@@ -149,7 +149,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: in
 
 
 def score(docs: DataFrame, trees: Trees, name: str = "score") -> DataFrame:
-    """`docs` with `name`, the probability of label 1."""
+    """`docs` with `name`, the probability of label 1; it replaces a column of that name."""
+    docs = docs.drop(name)
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             x = np.array([text_statistics(t) for t in b.column("text").to_pylist()]).reshape(-1, N_STATS)
