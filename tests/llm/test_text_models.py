@@ -74,5 +74,26 @@ def test_likelihoods_match_plain_counts(spark, folder):
 
 def test_likelihood_without_training_texts(spark, table):
     none = table([], SCHEMA)
-    got = maxent.score(table(ODD, SCHEMA), maxent.count_tokens(none), maxent.train(none)).collect()
+    counts = maxent.count_tokens(none)
+    got = maxent.score(table(ODD, SCHEMA), counts, maxent.train(none, counts)).collect()
     assert len(got) == len(ODD) and all(r.base_score == 0 and r.n_known == 0 for r in got)
+
+
+def test_chances_of_all_words_sum_to_one_and_follow_the_context(spark, table):
+    docs = table([(i, "salt pepper " * 200 + "up down " * 200) for i in range(400)], SCHEMA)
+    counts = maxent.count_tokens(docs)
+    model = maxent.train(docs, counts)
+    tokens, offsets = next(maxent.token_chunks(["salt pepper salt pepper"]))
+    found = maxent.features(tokens, offsets)
+    buckets = np.arange(maxent.BUCKETS, dtype=np.uint64)  # a token of each bucket
+    for k in range(len(tokens)):
+        logs = maxent.bucket_chances(model, buckets, np.repeat(found[:, k:k + 1], len(buckets), axis=1))
+        assert abs((10 ** logs).sum() - 1) < 1e-3
+    pepper_salt, after_salt = tokens[[3, 2]], found[:, [3, 3]]
+    untrained = maxent.Model(model.shares, np.zeros_like(model.weights))
+    gain = maxent.bucket_chances(model, pepper_salt, after_salt) - maxent.bucket_chances(untrained, pepper_salt, after_salt)
+    assert gain[0] > 0.4 and gain[1] < -0.4
+    n, v = maxent.bucket_totals(counts)
+    inside = [(r.n + 1, r.token % maxent.BUCKETS) for r in counts.collect()]
+    shares = np.bincount([b for _, b in inside], [x for x, _ in inside], maxent.BUCKETS) + 1  # and one unseen word
+    assert (shares == n + v + 1).all()
