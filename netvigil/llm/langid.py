@@ -95,9 +95,13 @@ def fit(docs: DataFrame, max_rows: int = 5_000, least_share: float = 2e-5) -> Fi
     known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     counts = known.groupBy("lang").agg(F.count("*").alias("n"))
     languages = [r["lang"] for r in counts.orderBy(F.desc("n"), "lang").collect()]
-    # Ranked on ids alone; Spark keeps only the first rows of each task before the shuffle.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= max_rows).drop("rank")
+    # Hashes below a bound that leaves a little over `max_rows` ids of each language are ranked,
+    # so the task that ranks a language's ids gets as few of them at any size.
+    place = F.xxhash64("doc_id")
+    near = known.select("doc_id", "lang").join(F.broadcast(counts), "lang").where(
+        (place / 2.0 ** 64 + 0.5) * F.col("n") <= max_rows + 10 * max_rows ** 0.5 + 100)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
+    chosen = near.withColumn("rank", rank).where(F.col("rank") <= max_rows).select("doc_id", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
