@@ -87,14 +87,14 @@ FROM c"""
 def file_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: lines, good lines, bad lines by reason, re-sent lines, bad first line.
 
-    Lines are first grouped by (file, text): identical texts share a verdict, and all
-    but the first copy of a text in a file are re-sends. Partial aggregation keeps a
+    Lines are first grouped by file and a 128-bit hash of the text, so no text is shuffled:
+    identical texts share a verdict, and all but the first copy of a text in a file are re-sends. Partial aggregation keeps a
     file holding a third of all lines from landing in one task before the second,
     much smaller, per-file aggregation.
     """
     df = L.classify_lines(_lines(spark, data_dir))
     first_bad = (F.col("line_no") == 1) & F.coalesce(F.col("reason").isin(L.WIDTH, L.NUMBER), F.lit(False))
-    per_text = df.groupBy("file_name", "line").agg(
+    per_text = df.groupBy("file_name", F.unhex(F.md5("line")).alias("text_hash")).agg(
         F.count(F.lit(1)).alias("n"), F.first("reason").alias("reason"),
         F.max(first_bad.cast("int")).alias("first_bad"))
     r = F.col("reason")
