@@ -27,6 +27,17 @@ from netvigil.llm.storage import materialise
 EXACT = 2 ** 53
 
 
+def packed(matrix: np.ndarray) -> bytes:
+    """A matrix of whole numbers in the smallest type that holds them all."""
+    low, high = int(matrix.min()), int(matrix.max())
+    fits = next(t for t in (np.int8, np.int16, np.int32, np.int64) if np.iinfo(t).min <= low and high <= np.iinfo(t).max)
+    return matrix.astype(fits).tobytes()
+
+
+def unpacked(data: bytes, rows: int, dim: int) -> np.ndarray:
+    return np.frombuffer(data, f"i{len(data) // (rows * dim)}").reshape(rows, dim).astype(np.int64)
+
+
 def _blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
     """(dim, block, ids, matrix) with about `rows` vectors of whole numbers each."""
     counted = vectors.groupBy("dim").agg(F.greatest(F.lit(1), F.ceil(F.count("*") / rows)).alias("blocks"))
@@ -36,11 +47,11 @@ def _blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
         part = part.sort_values("vec_id")
         return pd.DataFrame({"dim": part["dim"].iloc[:1], "block": part["block"].iloc[:1],
                              "ids": [part["vec_id"].to_numpy(np.int64).tobytes()],
-                             "matrix": [np.stack(part["vector"].to_list()).astype(np.int64).tobytes()]})
+                             "matrix": [packed(np.stack(part["vector"].to_list()).astype(np.int64))]})
 
-    packed = keyed.select("dim", "block", "vec_id", "vector").groupBy("dim", "block").applyInPandas(
+    blocks = keyed.select("dim", "block", "vec_id", "vector").groupBy("dim", "block").applyInPandas(
         together, "dim int, block long, ids binary, matrix binary")
-    return materialise(packed, name)
+    return materialise(blocks, name)
 
 
 def _for_each_block(blocks: DataFrame, others: DataFrame, name: str) -> DataFrame:
@@ -82,8 +93,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, query_rows: int = 10
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for t in b.itertuples(index=False):
-                q, c = (np.frombuffer(m, np.int64).reshape(-1, t.dim) for m in (t.q_matrix, t.matrix))
-                found = tile_best(np.frombuffer(t.q_ids, np.int64), q, np.frombuffer(t.ids, np.int64), c, k)
+                q_ids, ids = np.frombuffer(t.q_ids, np.int64), np.frombuffer(t.ids, np.int64)
+                found = tile_best(q_ids, unpacked(t.q_matrix, len(q_ids), t.dim), ids, unpacked(t.matrix, len(ids), t.dim), k)
                 yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found))).assign(shard=t.block)
 
     lists = (tiles.select("dim", "block", "ids", "matrix", "q_ids", "q_matrix")

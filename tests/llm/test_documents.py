@@ -167,6 +167,12 @@ def test_search_matches_full_products(table):
         assert got[q] == [(i, scores[i]) for i in np.lexsort((np.arange(400), -scores)) if i != q][:5]
 
 
+@pytest.mark.parametrize("largest", [0, 127, 128, 40_000, 2 ** 31, 2 ** 62])
+def test_packed_matrices_come_back(largest):
+    matrix = np.array([[largest, -largest, 1], [0, 5, -7]], dtype=np.int64)
+    assert (topk.unpacked(topk.packed(matrix), 2, 3) == matrix).all()
+
+
 def test_packing_round_trip(table):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("no tokenizer files")
