@@ -14,6 +14,7 @@ from netvigil.functions.columns import (CLASS_COLUMN, FEATURE_COLUMNS, NORMAL_CL
 from netvigil.operators import prepare as P
 from netvigil.operators import selection as S
 from netvigil.operators.drift import weekly_drift
+from netvigil.operators.likeness import clusters, rank_correlations
 from netvigil.sources.tables import feature_catalog, read_table, table_path, unique_records, usable_records
 
 DEFAULT_SEED = 1
@@ -312,3 +313,37 @@ s AS (
 )
 SELECT week, position::INTEGER AS position, feature_name, max(n)::BIGINT AS n, max(earlier)::BIGINT AS earlier, max(abs(gap)) AS distance
 FROM s LEFT JOIN feature_catalog USING (position) GROUP BY week, position, feature_name"""
+
+
+def _finite_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per rec_id with 41 finite features, whatever its class; NaN counts as larger than any number."""
+    finite = " and ".join(f"abs({c}) < double('Infinity')" for c in FEATURE_COLUMNS)
+    return read_table(spark, data_dir, "conn_records").where(finite).dropDuplicates(["rec_id"])
+
+
+def feature_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely do every two features move together: which of them repeat each other?"""
+    numbers = " and ".join(f"not isnan({c})" for c in FEATURE_COLUMNS)
+    return rank_correlations(unique_records(spark, data_dir, require_features=FEATURE_COLUMNS).where(numbers))
+
+
+FEATURE_RANK_CORRELATIONS_SQL = """WITH r AS (
+  SELECT DISTINCT ON (rec_id) * FROM conn_records WHERE """ + " AND ".join(f"_c{i} IS NOT NULL AND NOT isnan(_c{i})" for i in range(41)) + """
+),
+v AS (
+""" + " UNION ALL ".join(f"SELECT rec_id, {i} AS position, _c{i} AS value FROM r" for i in range(41)) + """
+),
+k AS (
+  SELECT rec_id, position, rank() OVER (PARTITION BY position ORDER BY value)
+         + (count(*) OVER (PARTITION BY position, value) - 1) / 2 - (count(*) OVER (PARTITION BY position) + 1) / 2 AS rank
+  FROM v
+)
+SELECT a.position::INTEGER AS first, b.position::INTEGER AS second,
+       CASE WHEN min(a.rank) < max(a.rank) AND min(b.rank) < max(b.rank)
+            THEN sum(a.rank * b.rank) / sqrt(sum(a.rank * a.rank) * sum(b.rank * b.rank)) END AS correlation
+FROM k a JOIN k b ON a.rec_id = b.rec_id AND a.position < b.position GROUP BY a.position, b.position"""
+
+
+def traffic_clusters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Which kinds of traffic are there, by the 41 features alone, and how many anomalies does each hold?"""
+    return clusters(_finite_records(spark, data_dir), k)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netvigil.operators import evaluation as ev
+from netvigil.operators.calibration import calibrate
 from netvigil.operators.joins import join_small
 from netvigil.session import output_path_for
 from netvigil.sources.sinks import write_csv_folders
@@ -381,3 +382,9 @@ c AS (SELECT run_id,
 SELECT r.run_id, r.model_kind, r.threshold AS stored_threshold, c.stored_f1, b.best_threshold, b.best_f1,
        b.best_threshold - r.threshold AS drift
 FROM model_runs r LEFT JOIN b USING (run_id) LEFT JOIN c USING (run_id)"""
+
+
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score with the share of anomalies that its run's training rows show at such a score."""
+    scores = unique_scores(spark, data_dir, labelled=False).select("score_id", "run_id", "split", "label", "probability")
+    return calibrate(scores, "run_id", (F.col("split") == "train") & F.col("label").isNotNull(), F.col("label") == 1.0)

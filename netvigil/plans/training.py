@@ -9,12 +9,13 @@ training rows only.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netvigil.functions.columns import CLASS_COLUMN, FEATURE_COLUMNS, binary_label
+from netvigil.functions.columns import CLASS_COLUMN, FEATURE_COLUMNS, NORMAL_CLASS, binary_label
 from netvigil.operators import evaluation as ev
 from netvigil.operators import models as M
 from netvigil.operators import prepare as P
@@ -256,13 +257,18 @@ def best_cv_params(spark: SparkSession, data_dir: str, search: CvResult | None =
     return spark.createDataFrame([(n, _param_text(n, s[k])) for n, k in names], "param string, value string")
 
 
-def refit_and_score(res: CvResult) -> DataFrame:
-    """Refit the winning candidate on all training rows and return (split, n, auc)."""
+def refit_best(res: CvResult) -> DataFrame:
+    """Every usable record scored by the winning candidate, refitted on all training rows."""
     data = M.vectors(res.data, res.columns, keep=["rec_id", "split", "label"])
     s = res.best.settings
     model = M.train_logistic(data.where(F.col("split") == P.TRAIN), max_iter=s["maxIter"], reg_param=s["regParam"],
                              elastic_net=s["elasticNetParam"], fit_intercept=s["fitIntercept"])
-    scored = M.LinearModel.of(model, res.columns).score(res.data, ["split", "label"])
+    return M.LinearModel.of(model, res.columns).score(res.data, ["split", "label"])
+
+
+def refit_and_score(res: CvResult) -> DataFrame:
+    """Refit the winning candidate on all training rows and return (split, n, auc)."""
+    scored = refit_best(res)
     counts = scored.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
     auc = ev.area_under_roc(scored, ["split"])
     splits = scored.sparkSession.createDataFrame([(P.TRAIN,), (P.TEST,)], "split string")
@@ -280,3 +286,32 @@ def cross_validate_with_selection(spark: SparkSession, data_dir: str) -> DataFra
     res = run_cv(spark, data_dir, select_in_folds=True)
     refit_and_score(res).collect()
     return spark.createDataFrame([(*_settings(c), v) for c, v in res.means], _CV_SCHEMA + ", mean_auc double")
+
+
+# ---------------------------------------------------------------- choosing a detector
+
+
+def compare_detectors(spark: SparkSession, data_dir: str, search: CvResult | None = None) -> DataFrame:
+    """The tree, the logistic model and the tuned one, trained and measured on the same rows.
+
+    One row per model and split: its records, missed anomalies, false alarms, accuracy and exact AUC.
+    """
+    normal = [r.label_index for r in P.label_index(unique_records(spark, data_dir, require_class=True)).collect() if r.class_name == NORMAL_CLASS]
+    index = F.lit(normal[0] if normal else None).cast("double")  # null: every record is an anomaly
+
+    def anomaly(label: str) -> Column:
+        return F.when(F.col(label) == index, 0.0).otherwise(1.0)
+
+    fit = fit_tree(spark, data_dir)
+    share = F.when(index == 0.0, M.anomaly_share()).when(index == 1.0, 1.0 - M.anomaly_share()).otherwise(1.0)
+    tree = fit.model.transform(fit.data).select("split", anomaly("label").alias("label"), share.alias("probability"), anomaly("prediction").alias("prediction"))
+    scored = {"tree": tree, "logistic": score_fit(fit_logistic(spark, data_dir))[0], "tuned": refit_best(search or run_cv(spark, data_dir))}
+    rows = M.write_sized(reduce(DataFrame.union, [df.select(F.lit(name).alias("model"), "split", "label", "probability", "prediction")
+                                                  for name, df in scored.items()]))
+    groups = ["model", "split"]
+    counts = ev.confusion_counts(rows, groups).select(*groups, (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("n"), "fn", "fp")
+    every = spark.createDataFrame([(name, split) for name in scored for split in (P.TRAIN, P.TEST)], "model string, split string")
+    n, missed, false_alarms = (F.coalesce(c, F.lit(0)) for c in ("n", "fn", "fp"))
+    return (every.join(counts, groups, "left").join(ev.area_under_roc(rows, groups), groups, "left")
+            .select(*groups, n.alias("n"), missed.alias("missed"), false_alarms.alias("false_alarms"),
+                    (1.0 - F.try_divide(missed + false_alarms, n)).alias("accuracy"), "auc"))

@@ -7,7 +7,8 @@ restart resumes where it stopped:
   so a batch replayed after a failure replaces its own output instead of adding to it;
 * scoring does the same, for records that no earlier batch had;
 * the monitoring counts write each batch's own counts likewise, and replace a small
-  result table with their sums, so late rows update their window.
+  result table with their sums, so late rows update their window;
+* incidents are stored by day, and a batch writes a new version of the days it touches.
 
 Copies of a key carry the same event time. A batch is therefore compared with the keys
 that earlier batches stored for the same days, on disk and not in a state store. A first
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from netvigil.functions.columns import CLASS_COLUMN, NORMAL_CLASS
 from netvigil.operators.evaluation import confusion_counts
+from netvigil.operators.incidents import alarm_pieces, join_chains
 from netvigil.session import list_dirs
 from netvigil.sources import lines as L
 
@@ -138,6 +140,45 @@ def confusion_counts_stream(scores: DataFrame, result_dir: str, checkpoint: str,
     return _running_counts(scores, "score_id", event_time, ["run_id", "split"], count, result_dir, checkpoint, available_now)
 
 
+INCIDENT_SCHEMA = f"sensor_id long, started timestamp, ended timestamp, anomalies long, day string, {BATCH_COL} long"
+
+
+def _latest_pieces(versions: DataFrame) -> DataFrame:
+    """The pieces of incidents in the newest version of each day."""
+    newest = versions.groupBy("day").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return versions.join(newest, ["day", BATCH_COL]).drop(BATCH_COL)
+
+
+def incidents_stream(records: DataFrame, incident_dir: str, checkpoint: str, gap_s: int = 600, event_time: str = "ingest_ts",
+                     available_now: bool = True) -> StreamingQuery:
+    """Join each sensor's anomalies into incidents as they arrive, each rec_id once (see `read_incidents`).
+
+    A late anomaly opens an incident, lengthens one or joins two, however late it is. A batch
+    reads and rewrites only the days of its own anomalies, as `day=<day>/batch=<id>`. A replayed
+    batch starts from the versions before its own, so it counts nothing twice.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        alarms = batch.where(F.col(CLASS_COLUMN) != NORMAL_CLASS).select("rec_id", "sensor_id", "capture_ts", event_time)
+        first = _first_arrivals(alarms, batch_id, "rec_id", event_time, f"{checkpoint}-seen")
+        pieces = alarm_pieces(first, gap_s)
+        days = [r.day for r in pieces.select("day").distinct().collect()]  # one or a few per batch
+        if list_dirs(spark, incident_dir):
+            known = spark.read.schema(INCIDENT_SCHEMA).parquet(incident_dir).where(F.col("day").isin(days) & (F.col(BATCH_COL) < batch_id))
+            pieces = pieces.unionByName(_latest_pieces(known))
+        (join_chains(pieces, gap_s, ["sensor_id", "day"]).withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", BATCH_COL).parquet(incident_dir))
+        first.unpersist()
+
+    return _start(records.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+
+
+def read_incidents(spark: SparkSession, incident_dir: str, gap_s: int = 600) -> DataFrame:
+    """(sensor_id, started, ended, anomalies) of every incident so far; `gap_s` is that of the stream."""
+    versions = spark.read.schema(INCIDENT_SCHEMA).parquet(incident_dir)
+    return join_chains(_latest_pieces(versions).drop("day"), gap_s, ["sensor_id"])
+
+
 def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Block until an available-now query has drained its input, then raise its error if any."""
     query.awaitTermination(timeout_s)

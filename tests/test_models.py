@@ -185,3 +185,18 @@ def test_scoring_leaves_nothing_cached(spark, scratch_dir):
     q.predict_logistic(spark, data_dir("odd"), scratch_dir + "/pred").count()
     q.evaluate_tuned_model(spark, data_dir("odd"), q.run_cv(spark, data_dir("odd"), grid=SMALL_GRID)).count()
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_detectors_are_measured_on_the_same_rows(spark):
+    d = data_dir("odd")
+    search = q.run_cv(spark, d, grid=SMALL_GRID)
+    got = {(r.model, r.split): r for r in q.compare_detectors(spark, d, search).collect()}
+    assert len(got) == 6
+    for split in ("train", "test"):
+        assert len({got[m, split].n for m in ("tree", "logistic", "tuned")}) == 1
+    for r in q.evaluate_tuned_model(spark, d, search).collect():
+        assert got["tuned", r.split].auc == pytest.approx(r.auc) and got["tuned", r.split].n == r.n
+    wrong = q.predict_tree(spark, d).where("prediction <> label").groupBy("split").count().collect()
+    for r in wrong:
+        assert got["tree", r.split].missed + got["tree", r.split].false_alarms == r["count"]
+    assert all(r.accuracy == pytest.approx(1 - (r.missed + r.false_alarms) / r.n) and r.auc > 0.5 for r in got.values())

@@ -12,6 +12,7 @@ from oracle import assert_same
 
 CASES = [
     (q.feature_drift_by_week, q.FEATURE_DRIFT_BY_WEEK_SQL),
+    (q.feature_rank_correlations, q.FEATURE_RANK_CORRELATIONS_SQL),
     (q.label_index_map, q.LABEL_INDEX_MAP_SQL),
     (q.binarize_labels, q.BINARIZE_LABELS_SQL),
     (q.assemble_feature_vectors, q.ASSEMBLE_FEATURE_VECTORS_SQL),

@@ -102,3 +102,19 @@ def test_late_first_arrivals_count(spark, scratch_dir):
     assert sorted(r.rec_id for r in S.read_batches(spark, scratch_dir + "/scores").collect()) == [1, 2, 3]
     hours = {r.window_start: (r.normal, r.anomaly) for r in spark.read.parquet(scratch_dir + "/hours").collect()}
     assert hours == {T0: (1, 1), day(4): (1, 0)}
+
+
+def test_late_anomaly_joins_incidents(spark, scratch_dir):
+    """Also across midnight, after a restart, and with copies and normal records between."""
+    def at(minutes, rec_id, cls="anomaly", days=0):
+        return _record(rec_id, T0 + dt.timedelta(minutes=minutes), T0 + dt.timedelta(days=days), cls)
+
+    landing, incidents = scratch_dir + "/landing", scratch_dir + "/incidents"
+    found = []
+    for rows in ([at(0, 1), at(10, 2), at(21, 3), at(5, 4, "normal"), at(6, 5, None)],
+                 [at(15, 6, days=1), at(0, 1), at(-8, 7, days=1), at(500, 8, days=1)], [at(490, 9, "normal", 2)]):
+        _land(spark, rows, CONN_RECORDS_SCHEMA, landing)
+        S.run_to_end(S.incidents_stream(S.read_landing(spark, landing, CONN_RECORDS_SCHEMA), incidents, scratch_dir + "/ck"))
+        found.append(sorted((int((r.started - T0).total_seconds() // 60), int((r.ended - T0).total_seconds() // 60), r.anomalies)
+                            for r in S.read_incidents(spark, incidents).collect()))
+    assert found == [[(0, 10, 2), (21, 21, 1)], [(-8, 21, 5), (500, 500, 1)], [(-8, 21, 5), (500, 500, 1)]]
