@@ -46,7 +46,7 @@ LEAST_DEPTH = 2
 _ROWS = 4096
 SKETCH_BITS = 512
 _SLOTS = 1 << 20  # for shingle counts, which only order the shingles: shared slots cost time, not links
-_SPLIT = 512      # rows of one shingle on one side of a task's join
+_SPLIT = 512      # rows of one shingle that a task's join takes from all its rows
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -175,10 +175,13 @@ def still_apart(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(mixed.select("region"), "region").select("node", "group").distinct()
 
 
-def rare_pairs(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def rare_pairs(nodes: DataFrame, docs: DataFrame, size: int, percent: int, crowd: int = _SPLIT) -> DataFrame:
     """Pairs (a, b) of `nodes` (node, group) of different groups that share one of their rarest shingles.
 
-    Every pair whose sets share at least `percent` of their union is among them.
+    Every pair whose sets share at least `percent` of their union is among them. Where `crowd`
+    or more rows hold a shingle, mostly copies that are linked already, the rows of its largest
+    group meet only those of other groups: the work grows with their number, not with the
+    square of the largest group.
     """
     def to_set(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -212,19 +215,23 @@ def rare_pairs(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
                 first = np.lexsort((own, often))[:len(own) + 1 - least_share(len(own), percent)]
                 place = np.flatnonzero(often[first] > 1)  # the others are in no second set
                 first = first[place]
-                yield pd.DataFrame({"shingle": own[first].astype(np.int64), "splits": 1 + often[first] // _SPLIT, "node": node, "group": group,
+                yield pd.DataFrame({"shingle": own[first].astype(np.int64), "splits": 1 + often[first] // crowd, "node": node, "group": group,
                                     "n": len(own), "left": len(own) - place} | dict(zip(sketch, parity_sketch(own).view(np.int64))))
 
     sketch = [f"s{i}" for i in range(words)]
     rare = materialise(sets.mapInPandas(rarest, "shingle long, splits long, node long, group long, n long, left long, "
                                         + ", ".join(f"{c} long" for c in sketch)), "rare_shingles")
-    one = rare.select("shingle", F.expr("pmod(xxhash64(node), splits)").alias("split"), "node", "group", "n", "left", *sketch).alias("one")
-    two = rare.select("shingle", F.explode(F.expr("sequence(0L, splits - 1)")).alias("split"), "node", "group", "n", "left", *sketch).alias("two")
+    largest = (rare.where("splits > 1").groupBy("shingle", "group").agg(F.count("*").alias("rows"))
+               .groupBy("shingle").agg(F.max(F.struct("rows", "group")).alias("largest")).select("shingle", F.col("largest.group").alias("largest")))
+    others = rare.join(largest, "shingle", "left").where("largest is null or group <> largest")
+    one = others.select("shingle", F.explode(F.expr("sequence(0L, splits - 1)")).alias("split"), "node", "group", "largest", "n", "left", *sketch).alias("one")
+    two = rare.select("shingle", F.expr("pmod(xxhash64(node), splits)").alias("split"), "node", "group", "n", "left", *sketch).alias("two")
     need = f"(({percent} * (one.n + two.n) + {99 + percent}) div {100 + percent})"
     differ = " + ".join(f"bit_count(one.{c} ^ two.{c})" for c in sketch)
-    return (one.join(two, F.expr("one.shingle = two.shingle and one.split = two.split and one.node < two.node and one.group <> two.group"
+    return (one.join(two, F.expr("one.shingle = two.shingle and one.split = two.split and one.group <> two.group"
+                                 " and (one.node < two.node or two.group = one.largest)"
                                  f" and least(one.left, two.left) >= {need} and {differ} <= one.n + two.n - 2 * {need}"))
-            .select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct())
+            .select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct())
 
 
 def least_share(n: int, percent: int) -> int:
