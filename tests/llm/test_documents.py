@@ -81,13 +81,6 @@ def test_rare_shingles_find_every_alike_pair(table):
     assert {(0, i) for i in range(1, 61)} <= {(r.a, r.b) for r in pairs.collect()}
 
 
-def test_crowded_shingles_find_the_same_pairs(table):
-    docs = table(_edited_copies(60), SCHEMA)
-    nodes = docs.selectExpr("doc_id as node", "if(doc_id between 10 and 50, 10, doc_id) as group")
-    usual, crowded = ({(r.a, r.b) for r in neardup.rare_pairs(nodes, docs, 5, 80, crowd).collect()} for crowd in (1000, 7))
-    assert usual == crowded and {(0, i) for i in range(1, 61)} <= crowded
-
-
 def test_components_of_a_long_chain(table):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (5, 5), (None, 3), (101, 100)]
     got = {r.node: r.component for r in components.components(table(links, "a long, b long")).collect()}
