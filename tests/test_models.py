@@ -5,6 +5,8 @@ import math
 import re
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -134,6 +136,30 @@ def test_grid_search_invariants(spark):
     assert by_hand == pytest.approx([a for i, f, a in res.metrics if i == 0 and f == 0][0], abs=1e-6)
 
 
+def test_grid_fits_share_what_they_prove(spark):
+    rows = [(i % 3, float((i * 7 % 10) + i % 4 > 6), Vectors.dense(i * 7 % 10, i % 4, i % 6)) for i in range(120)]
+    data = spark.createDataFrame(rows, ["fold", "label", "features"]).coalesce(1)
+    grid = T.candidates({"elasticNetParam": [0.0, 1.0], "fitIntercept": [True, False], "maxIter": [2, 80, 90], "regParam": [0.01, 5.0, 7.0]})
+    calls = []
+
+    class Counted(LogisticRegression):
+        def _fit(self, dataset):
+            calls.append(1)
+            return super()._fit(dataset)
+
+    metrics = T.fold_metrics(data, Counted, grid, folds=1, parallelism=2)
+    assert len(metrics) == 36 and len(calls) < 24
+    train, valid = data.where("fold <> 0"), data.where("fold = 0")
+    fitted = T.fit_grid(train, LogisticRegression(), grid)
+    for c in grid:
+        alone = LogisticRegression(**c.settings).fit(train)
+        assert fitted[c.index][0] == pytest.approx(alone.coefficients.toArray().tolist(), abs=1e-9)
+        assert fitted[c.index][1] == pytest.approx(alone.intercept, abs=1e-9)
+    some = {0: ([1.0, 2.0, 0.5], 0.25), 7: ([0.0, 0.0, -1.0], 0.0)}
+    got = sorted((r.candidate, r.score) for r in T.score_candidates(valid, "features", "label", some, ["fold"]).collect())
+    assert got == sorted((i, b + sum(float(a) * x for a, x in zip(r.features, w))) for r in valid.collect() for i, (w, b) in some.items())
+
+
 def test_full_grid_queries(spark):
     d = data_dir("sf0.01")
     search = q.run_cv(spark, d)
