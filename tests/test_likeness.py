@@ -6,6 +6,7 @@ import random
 import pytest
 
 from conftest import data_dir
+from netvigil.operators import likeness
 from netvigil.operators.calibration import calibrate
 from netvigil.operators.likeness import clusters, rank_correlations
 from netvigil.plans import records, scores
@@ -67,6 +68,14 @@ def test_rank_correlations_with_ties(table):
         assert [r.correlation for r in rank_correlations(table(few, schema), ["a", "b", "c"]).collect()] == [None] * 3
 
 
+@pytest.mark.parametrize("limit", [0, 4, 100])
+def test_rank_correlations_joined_and_looked_up(table, monkeypatch, limit):
+    monkeypatch.setattr(likeness, "LOOKED_UP_VALUES", limit)  # all features joined, one of them looked up, all looked up
+    rows = [(None, 1.0, 5.0, -0.0), (2, 2.0, 7.0, 0.0), (3, 2.0, 6.0, 0.0), (4, 9.0, 8.0, 1.0)]
+    got = {(r.first, r.second): r.correlation for r in rank_correlations(table(rows, "rec_id long, a double, b double, c double"), ["a", "b", "c"]).collect()}
+    assert got == {(0, 1): pytest.approx(math.sqrt(0.9)), (0, 2): pytest.approx(math.sqrt(2 / 3)), (1, 2): pytest.approx(math.sqrt(0.6))}
+
+
 def test_clusters_find_separate_heaps(table):
     rng = random.Random(5)
     rows = [("normal" if heap else None if i == 0 else "anomaly", heap * 10 + rng.random(), -heap * 1e6, 4.0)
