@@ -196,23 +196,22 @@ def _cv_estimator():
 
 
 def run_cv(spark: SparkSession, data_dir: str, seed: int = SEED, k: int = 30, folds: int = 3,
-           parallelism: int = 2, grid: dict | None = None, select_in_folds: bool = False) -> CvResult:
+           parallelism: int | None = None, grid: dict | None = None, select_in_folds: bool = False) -> CvResult:
     """One search. The queries below can share it; each makes its own otherwise."""
-    base = M.write_sized(labelled_split(spark, data_dir, seed))
+    base = M.write_sized(labelled_split(spark, data_dir, seed), M.JOINT_ROWS_PER_PARTITION)
     train = P.keyed_folds(base.where(F.col("split") == P.TRAIN), seed, folds)
     cands = T.candidates(grid or T.GRID)
     if not select_in_folds:
         positions = S.chosen_positions(S.chi_square_scores(train, FEATURE_COLUMNS, "label"), k)
         cols = [FEATURE_COLUMNS[p] for p in positions]
-        data = M.vectors(train, cols, keep=["rec_id", "label", "fold"])
+        data = M.vectors(train, cols, keep=["rec_id", "label", "fold"], rows_per_partition=M.JOINT_ROWS_PER_PARTITION)
         metrics = T.fold_metrics(data, _cv_estimator, cands, "fold", folds, "label", parallelism)
     else:
-        def prepare(tr, va):
-            pos = S.chosen_positions(S.chi_square_scores(tr, FEATURE_COLUMNS, "label"), k)
-            cs = [FEATURE_COLUMNS[p] for p in pos]
-            return M.vectors(tr, cs, keep=["label"], write=False), M.vectors(va, cs, keep=["label"], write=False)
+        def choose(rows: DataFrame) -> list[int]:
+            return S.chosen_positions(S.chi_square_scores(rows, FEATURE_COLUMNS, "label"), k)
 
-        metrics = T.fold_metrics(train, _cv_estimator, cands, "fold", folds, "label", parallelism, prepare)
+        data = M.vectors(train, FEATURE_COLUMNS, keep=["label", "fold", *FEATURE_COLUMNS], write=False)
+        metrics = T.fold_metrics(data, _cv_estimator, cands, "fold", folds, "label", parallelism, choose)
         positions = S.chosen_positions(S.chi_square_scores(train, FEATURE_COLUMNS, "label"), k)
         cols = [FEATURE_COLUMNS[p] for p in positions]
     means = T.mean_metrics(metrics, cands)
@@ -229,8 +228,11 @@ def _settings(c) -> tuple:
 
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str, search: CvResult | None = None) -> DataFrame:
-    """Mean 3-fold validation AUC of each of the 54 logistic candidates (selection fitted once)."""
-    res = search or run_cv(spark, data_dir)
+    """Mean 3-fold validation AUC of each of the 54 logistic candidates (selection fitted once).
+
+    Up to two candidates are fitted at the same time.
+    """
+    res = search or run_cv(spark, data_dir, parallelism=2)
     return spark.createDataFrame([(*_settings(c), v) for c, v in res.means], _CV_SCHEMA + ", mean_auc double")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from netvigil.operators import evaluation as ev
+from netvigil.operators import joint_fits as J
 from netvigil.operators import models as M
 from netvigil.operators import tuning as T
 from netvigil.plans import training as q
@@ -160,6 +161,22 @@ def test_grid_fits_share_what_they_prove(spark):
     assert got == sorted((i, b + sum(float(a) * x for a, x in zip(r.features, w))) for r in valid.collect() for i, (w, b) in some.items())
 
 
+def test_candidates_share_each_pass_over_the_rows(spark, monkeypatch):
+    rows = [(float((i * 7 % 10) + i % 4 > 6), Vectors.dense(i * 7 % 10, i % 4, i % 6)) for i in range(120)]
+    train = spark.createDataFrame(rows, ["label", "features"]).coalesce(1)
+    grid = T.candidates({"elasticNetParam": [0.0, 1.0], "maxIter": [5, 20], "regParam": [0.01, 0.1]})
+    passes, loss_sums = [], J.loss_sums
+    monkeypatch.setattr(J, "loss_sums", lambda *args: passes.append(1) or loss_sums(*args))
+
+    def count(cands, parallelism=None):
+        passes.clear()
+        T.fit_grid(train, LogisticRegression(), cands, parallelism)
+        return len(passes)
+
+    alone = [count([c]) for c in grid if c.settings["maxIter"] == 20]
+    assert count(grid) == max(alone) and count(grid, 1) == sum(alone)
+
+
 def test_full_grid_queries(spark):
     d = data_dir("sf0.01")
     search = q.run_cv(spark, d)
