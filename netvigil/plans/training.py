@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.functions.columns import CLASS_COLUMN, FEATURE_COLUMNS, NORMAL_CLASS, binary_label
 from netvigil.operators import evaluation as ev
+from netvigil.operators import joint_fits as J
 from netvigil.operators import models as M
 from netvigil.operators import prepare as P
 from netvigil.operators import selection as S
@@ -150,30 +150,31 @@ def training_summary_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(auc,)], "auc double")
 
 
-def feature_count_curve(spark: SparkSession, data_dir: str, seed: int = SEED, parallelism: int = 2) -> DataFrame:
+def feature_count_curve(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The logistic model on the best 1, 2, ... 41 features: do a few do as well as all?
 
     One row per number of features k: the feature that joins, how many weights aren't 0, and the
-    exact AUC on train and test. All models train on one written table, of which each fit reads
-    its own columns, and score it together in one pass.
+    exact AUC on train and test. All models are fitted together, each pass over the training rows
+    serving all of them, and those that differ score the records together in one pass.
     """
-    data = M.write_sized(labelled_split(spark, data_dir, seed))
+    data = M.write_sized(labelled_split(spark, data_dir, seed), M.JOINT_ROWS_PER_PARTITION)
     train = data.where(F.col("split") == P.TRAIN)
     ranked = S.rank_features(S.chi_square_scores(train, FEATURE_COLUMNS, "label")).orderBy("rank").collect()
     order = [r.position for r in ranked]
 
-    def fit(k: int) -> tuple[int, tuple[list[float], float]]:
-        chosen = sorted(order[:k])
-        model = M.train_logistic(M.vectors(train, [FEATURE_COLUMNS[p] for p in chosen], keep=["label"], write=False))
-        weights = dict(zip(chosen, model.coefficients.toArray().tolist()))
-        return k, ([weights.get(p, 0.0) for p in range(len(FEATURE_COLUMNS))], float(model.intercept))
-
-    with ThreadPool(parallelism) as pool:
-        fitted = dict(pool.imap_unordered(fit, range(1, len(order) + 1)))
-    scored = T.score_candidates(M.vectors(data, FEATURE_COLUMNS, keep=["split", "label"], write=False), "features", "label", fitted, ["split"])
+    steps = M.LOGISTIC_MAX_ITER
+    fits = [[J.Fit(M.LOGISTIC_REG_PARAM, M.LOGISTIC_ELASTIC_NET, limits=[steps], chosen=sorted(order[:k]))] for k in range(1, len(order) + 1)]
+    vectors = M.vectors(data, FEATURE_COLUMNS, keep=["split", "label"], write=False)
+    blocks = J.pack(vectors.where(F.col("split") == P.TRAIN), "features", "label")
+    try:
+        fitted = {k: models[steps] for k, (models,) in enumerate(J.fit_together(blocks, fits), start=1)}
+    finally:
+        blocks.unpersist()
+    same = T.first_alike(fitted)
+    scored = T.score_candidates(vectors, "features", "label", {k: fitted[k] for k in set(same.values())}, ["split"])
     auc = {(r.candidate, r.split): r.auc for r in
            ev.area_under_roc(scored, ["candidate", "split"], score="score", score_range=None).collect()}
-    rows = [(k, FEATURE_COLUMNS[order[k - 1]], sum(x != 0.0 for x in fitted[k][0]), auc.get((k, P.TRAIN)), auc.get((k, P.TEST)))
+    rows = [(k, FEATURE_COLUMNS[order[k - 1]], sum(x != 0.0 for x in fitted[k][0]), auc.get((same[k], P.TRAIN)), auc.get((same[k], P.TEST)))
             for k in sorted(fitted)]
     return spark.createDataFrame(rows, "k int, added string, nonzero int, train_auc double, test_auc double")
 
