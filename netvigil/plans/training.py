@@ -23,7 +23,7 @@ from netvigil.operators import selection as S
 from netvigil.operators import tuning as T
 from netvigil.session import output_path_for
 from netvigil.sources.sinks import write_csv_folders
-from netvigil.sources.tables import feature_catalog, table_path, unique_records, usable_records
+from netvigil.sources.tables import all_not_null, feature_catalog, read_table, table_path, unique_records, usable_records
 
 SEED = 1
 TREE_FEATURES = FEATURE_COLUMNS[:40]  # the classic tree job leaves out the last feature
@@ -86,8 +86,11 @@ class LogisticFit:
 
 
 def labelled_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    recs = _split_records(spark, data_dir, seed)
-    return recs.select("rec_id", "split", binary_label(CLASS_COLUMN).alias("label"), *FEATURE_COLUMNS)
+    complete = read_table(spark, data_dir, "conn_records").where(all_not_null([CLASS_COLUMN, *FEATURE_COLUMNS]))
+    # one array instead of 42 columns: a short aggregation, which is compiled and runs fast from the start
+    recs = complete.select("rec_id", F.array(binary_label(CLASS_COLUMN), *FEATURE_COLUMNS).alias("_row")).dropDuplicates(["rec_id"])
+    values = [F.col("_row")[i].alias(c) for i, c in enumerate(["label", *FEATURE_COLUMNS])]
+    return P.keyed_split(recs, seed).select("rec_id", "split", *values)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, seed: int = SEED, k: int = 30, **params) -> LogisticFit:
@@ -205,7 +208,7 @@ def run_cv(spark: SparkSession, data_dir: str, seed: int = SEED, k: int = 30, fo
     if not select_in_folds:
         positions = S.chosen_positions(S.chi_square_scores(train, FEATURE_COLUMNS, "label"), k)
         cols = [FEATURE_COLUMNS[p] for p in positions]
-        data = M.vectors(train, cols, keep=["rec_id", "label", "fold"], rows_per_partition=M.JOINT_ROWS_PER_PARTITION)
+        data = M.vectors(train, cols, keep=["label", "fold"], write=False)
         metrics = T.fold_metrics(data, _cv_estimator, cands, "fold", folds, "label", parallelism)
     else:
         def choose(rows: DataFrame) -> list[int]:

@@ -4,6 +4,7 @@ fitted numbers are pasted here)."""
 import math
 import re
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
@@ -177,6 +178,42 @@ def test_candidates_share_each_pass_over_the_rows(spark, monkeypatch):
     assert count(grid) == max(alone) and count(grid, 1) == sum(alone)
 
 
+def test_a_long_search_takes_the_same_steps_in_fewer_passes(monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 8)) * 3.0 ** np.arange(8)
+    y = (x @ (0.5 / 3.0 ** np.arange(8)) + rng.normal(size=300) > 0) * 1.0
+
+    def run(ahead_after):
+        monkeypatch.setattr(J, "AHEAD_AFTER", ahead_after)
+        search, passes = J.search(np.zeros(8), np.full(8, 1e-4), [60], 0.0), 1
+        points = next(search)
+        while True:
+            margins = [np.clip(x @ p, -500, 500) for p in points]
+            try:
+                points = search.send([(np.mean(np.logaddexp(0, m) - y * m), x.T @ (1 / (1 + np.exp(-m)) - y) / 300) for m in margins])
+            except StopIteration as done:
+                return passes, done.value[60].tolist()
+            passes += 1
+
+    (fewer, ahead), (passes, plain) = run(10), run(1000)
+    assert fewer < passes and ahead == plain
+
+
+def test_ranking_in_bands_is_exact(spark, monkeypatch):
+    rows = [(i % 2, i % 3 - 1, float(i * 7 % 10 > 4), Vectors.dense(i * 7 % 13, i % 5)) for i in range(240)]
+    data = spark.createDataFrame(rows, ["a", "b", "label", "features"]).repartition(3)
+    models = [([1.0, 0.5], 0.0), ([0.0, 0.0], 1.0), ([-0.3, 2.0], 0.25)]
+    of = [(0, 1), (1, 0), (1, 1)]
+    monkeypatch.setattr(J, "BAND_ROWS", 50)
+    blocks = J.pack(data, "features", "label", ["a", "b"])
+    got = J.areas_under_roc(blocks, of, models)
+    blocks.unpersist()
+    for (split, fold), (w, b), auc in zip(of, models, got):
+        scored = [(y, b + sum(v * float(x) for v, x in zip(w, features))) for *folds, y, features in rows if folds[split] == fold]
+        pairs = [(p > n) + (p == n) / 2 for y, p in scored if y for z, n in scored if not z]
+        assert auc == pytest.approx(sum(pairs) / len(pairs), abs=1e-12)
+
+
 def test_full_grid_queries(spark):
     d = data_dir("sf0.01")
     search = q.run_cv(spark, d)
