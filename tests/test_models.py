@@ -199,6 +199,28 @@ def test_a_long_search_takes_the_same_steps_in_fewer_passes(monkeypatch):
     assert fewer < passes and ahead == plain
 
 
+def test_a_long_search_foresees_its_steps(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 8)) @ rng.normal(size=(8, 8)) * 3.0 ** np.arange(8)
+    y = (x @ (0.5 / 3.0 ** np.arange(8)) + 3 * rng.normal(size=300) > 0) * 1.0
+    blocks = J.pack(spark.createDataFrame([(float(b), Vectors.dense(a)) for a, b in zip(x, y)], ["label", "features"]).coalesce(1), "features", "label")
+    passes, loss_sums = [], J.loss_sums
+    monkeypatch.setattr(J, "loss_sums", lambda *args: passes.append(1) or loss_sums(*args))
+
+    def run(ahead_after):
+        monkeypatch.setattr(J, "AHEAD_AFTER", ahead_after)
+        passes.clear()
+        fits = [[J.Fit(0.001, mix, intercept, [15, 80], tol=1e-9)] for mix in (0.0, 1.0) for intercept in (True, False)]
+        return J.fit_together(blocks, fits), len(passes)
+
+    (ahead, fewer), (plain, many) = run(10), run(1000)
+    blocks.unpersist()
+    assert 2 * fewer < many
+    for (a,), (b,) in zip(ahead, plain):
+        for steps in (15, 80):
+            assert np.array([*a[steps][0], a[steps][1]]) * 3.0 ** np.arange(9) == pytest.approx(np.array([*b[steps][0], b[steps][1]]) * 3.0 ** np.arange(9), abs=1e-5)
+
+
 def test_ranking_in_bands_is_exact(spark, monkeypatch):
     rows = [(i % 2, i % 3 - 1, float(i * 7 % 10 > 4), Vectors.dense(i * 7 % 13, i % 5)) for i in range(240)]
     data = spark.createDataFrame(rows, ["a", "b", "label", "features"]).repartition(3)
