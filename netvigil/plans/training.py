@@ -211,12 +211,10 @@ def run_cv(spark: SparkSession, data_dir: str, seed: int = SEED, k: int = 30, fo
         data = M.vectors(train, cols, keep=["label", "fold"], write=False)
         metrics = T.fold_metrics(data, _cv_estimator, cands, "fold", folds, "label", parallelism)
     else:
-        def choose(rows: DataFrame) -> list[int]:
-            return S.chosen_positions(S.chi_square_scores(rows, FEATURE_COLUMNS, "label"), k)
-
-        data = M.vectors(train, FEATURE_COLUMNS, keep=["label", "fold", *FEATURE_COLUMNS], write=False)
-        metrics = T.fold_metrics(data, _cv_estimator, cands, "fold", folds, "label", parallelism, choose)
-        positions = S.chosen_positions(S.chi_square_scores(train, FEATURE_COLUMNS, "label"), k)
+        parts = [*[F.col("fold") != f for f in range(folds)], F.lit(True)]  # each fold's training rows, then all of them
+        *of_folds, positions = S.chosen_of_parts(train, parts, FEATURE_COLUMNS, "label", k)
+        data = M.vectors(train, FEATURE_COLUMNS, keep=["label", "fold"], write=False)
+        metrics = T.fold_metrics(data, _cv_estimator, cands, "fold", folds, "label", parallelism, of_folds)
         cols = [FEATURE_COLUMNS[p] for p in positions]
     means = T.mean_metrics(metrics, cands)
     best = T.best_candidate(means)

@@ -14,6 +14,7 @@ from conftest import data_dir
 from netvigil.operators import evaluation as ev
 from netvigil.operators import joint_fits as J
 from netvigil.operators import models as M
+from netvigil.operators import selection as S
 from netvigil.operators import tuning as T
 from netvigil.plans import training as q
 
@@ -221,6 +222,16 @@ def test_a_long_search_foresees_its_steps(spark, monkeypatch):
             assert np.array([*a[steps][0], a[steps][1]]) * 3.0 ** np.arange(9) == pytest.approx(np.array([*b[steps][0], b[steps][1]]) * 3.0 ** np.arange(9), abs=1e-5)
 
 
+def test_features_are_chosen_for_all_folds_in_one_count(spark, monkeypatch):
+    data = q.P.keyed_folds(q.labelled_split(spark, data_dir("sf0.001")), 1, 3)
+    apart = [S.chosen_positions(S.chi_square_scores(data.where(F.col("fold") != f)), 12) for f in range(3)]
+    assert S.chosen_of_parts(data, [F.col("fold") != f for f in range(3)], k=12) == apart
+    counts, count = [], S.chi_square_of_parts
+    monkeypatch.setattr(S, "chi_square_of_parts", lambda *args: counts.append(1) or count(*args))
+    q.run_cv(spark, data_dir("sf0.001"), grid={"elasticNetParam": [0.0], "maxIter": [2], "regParam": [1.0], "fitIntercept": [True]}, select_in_folds=True)
+    assert len(counts) == 1
+
+
 def test_ranking_in_bands_is_exact(spark, monkeypatch):
     rows = [(i % 2, i % 3 - 1, float(i * 7 % 10 > 4), Vectors.dense(i * 7 % 13, i % 5)) for i in range(240)]
     data = spark.createDataFrame(rows, ["a", "b", "label", "features"]).repartition(3)
