@@ -8,6 +8,7 @@ training rows only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -96,9 +97,13 @@ def labelled_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
 def fit_logistic(spark: SparkSession, data_dir: str, seed: int = SEED, k: int = 30, **params) -> LogisticFit:
     data = M.write_sized(labelled_split(spark, data_dir, seed))
     train = data.where(F.col("split") == P.TRAIN)
-    positions = S.chosen_positions(S.chi_square_scores(train, FEATURE_COLUMNS, "label"), k)
+    return fit_chosen(data, S.chosen_positions(S.chi_square_scores(train, FEATURE_COLUMNS, "label"), k), **params)
+
+
+def fit_chosen(data: DataFrame, positions: list[int], **params) -> LogisticFit:
+    """The logistic model on the chosen features of written records."""
     cols = [FEATURE_COLUMNS[p] for p in positions]
-    vec = M.vectors(train, cols, keep=["label"])
+    vec = M.vectors(data.where(F.col("split") == P.TRAIN), cols, keep=["label"])
     model = M.train_logistic(vec, **params)
     return LogisticFit(model, M.LinearModel.of(model, cols), positions, data)
 
@@ -299,6 +304,7 @@ def compare_detectors(spark: SparkSession, data_dir: str, search: CvResult | Non
     """The tree, the logistic model and the tuned one, trained and measured on the same rows.
 
     One row per model and split: its records, missed anomalies, false alarms, accuracy and exact AUC.
+    The tree is trained during the grid search, and both logistic models use the search's records and features.
     """
     normal = [r.label_index for r in P.label_index(unique_records(spark, data_dir, require_class=True)).collect() if r.class_name == NORMAL_CLASS]
     index = F.lit(normal[0] if normal else None).cast("double")  # null: every record is an anomaly
@@ -306,10 +312,14 @@ def compare_detectors(spark: SparkSession, data_dir: str, search: CvResult | Non
     def anomaly(label: str) -> Column:
         return F.when(F.col(label) == index, 0.0).otherwise(1.0)
 
-    fit = fit_tree(spark, data_dir)
+    with ThreadPoolExecutor(1) as pool:
+        tree_fit = pool.submit(fit_tree, spark, data_dir)
+        search = search or run_cv(spark, data_dir)
+        fit = tree_fit.result()
+    logistic = fit_chosen(search.data, [FEATURE_COLUMNS.index(c) for c in search.columns])
     share = F.when(index == 0.0, M.anomaly_share()).when(index == 1.0, 1.0 - M.anomaly_share()).otherwise(1.0)
     tree = fit.model.transform(fit.data).select("split", anomaly("label").alias("label"), share.alias("probability"), anomaly("prediction").alias("prediction"))
-    scored = {"tree": tree, "logistic": score_fit(fit_logistic(spark, data_dir))[0], "tuned": refit_best(search or run_cv(spark, data_dir))}
+    scored = {"tree": tree, "logistic": score_fit(logistic)[0], "tuned": refit_best(search)}
     rows = M.write_sized(reduce(DataFrame.union, [df.select(F.lit(name).alias("model"), "split", "label", "probability", "prediction")
                                                   for name, df in scored.items()]))
     groups = ["model", "split"]

@@ -232,6 +232,13 @@ def test_features_are_chosen_for_all_folds_in_one_count(spark, monkeypatch):
     assert len(counts) == 1
 
 
+def test_compared_detectors_share_the_records_of_the_search(spark, monkeypatch):
+    d, prepared, split = data_dir("sf0.001"), [], q.labelled_split
+    search = q.run_cv(spark, d, grid={"elasticNetParam": [0.0], "maxIter": [2], "regParam": [1.0], "fitIntercept": [True]})
+    monkeypatch.setattr(q, "labelled_split", lambda *args: prepared.append(1) or split(*args))
+    assert q.compare_detectors(spark, d, search).count() == 6 and not prepared
+
+
 def test_ranking_in_bands_is_exact(spark, monkeypatch):
     rows = [(i % 2, i % 3 - 1, float(i * 7 % 10 > 4), Vectors.dense(i * 7 % 13, i % 5)) for i in range(240)]
     data = spark.createDataFrame(rows, ["a", "b", "label", "features"]).repartition(3)
